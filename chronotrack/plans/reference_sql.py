@@ -1,0 +1,7 @@
+"""DuckDB SQL stating what some jobs return, over the tables registered as views.
+
+Used by the tests to compare the Spark jobs with an independent engine. The
+SQL reads base columns where it can, so a parsing bug cannot cancel out.
+"""
+
+QUERIES: dict[str, str] = {}
