@@ -1,7 +1,146 @@
 """DuckDB SQL stating what some jobs return, over the tables registered as views.
 
-Used by the tests to compare the Spark jobs with an independent engine. The
-SQL reads base columns where it can, so a parsing bug cannot cancel out.
+Used by the tests to compare the Spark jobs with an independent engine. Each
+statement reads the same six tables (registered under their names) and states
+the job's result directly from base columns and JSON paths.
 """
 
-QUERIES: dict[str, str] = {}
+from __future__ import annotations
+
+# Flattened staged documents: typed fields, capped artist arrays and the row hash.
+FLATTENED = r"""
+WITH s AS (
+  SELECT raw, source_file, loaded_at,
+         json_extract_string(raw, '$.id') AS track_id,
+         json_extract_string(raw, '$.name') AS track_name,
+         TRY_CAST(json_extract_string(raw, '$.duration_ms') AS INTEGER) AS duration_ms,
+         TRY_CAST(json_extract_string(raw, '$.explicit') AS BOOLEAN) AS is_explicit,
+         TRY_CAST(json_extract_string(raw, '$.popularity') AS INTEGER) AS popularity,
+         json_extract_string(raw, '$.preview_url') AS preview_url,
+         json_extract_string(raw, '$.album.id') AS album_id,
+         json_extract_string(raw, '$.album.name') AS album_name,
+         json_extract_string(raw, '$.album.release_date') AS rd,
+         json_extract_string(raw, '$.album.album_type') AS album_type,
+         json_extract_string(raw, '$.artists[0].id') AS primary_artist_id,
+         json_extract_string(raw, '$.artists[0].name') AS primary_artist_name,
+         list_filter([json_extract_string(raw, '$.artists[0].id'), json_extract_string(raw, '$.artists[1].id'),
+                      json_extract_string(raw, '$.artists[2].id')], lambda x: x IS NOT NULL) AS all_artist_ids,
+         list_filter([json_extract_string(raw, '$.artists[0].name'), json_extract_string(raw, '$.artists[1].name'),
+                      json_extract_string(raw, '$.artists[2].name')], lambda x: x IS NOT NULL) AS all_artist_names
+  FROM track_staging)
+SELECT track_id, track_name, duration_ms, is_explicit, popularity, preview_url, album_id, album_name,
+       CASE WHEN rd = '0000' THEN NULL
+            WHEN regexp_full_match(rd, '\d{4}-\d{2}-\d{2}') THEN TRY_CAST(rd AS DATE)
+            WHEN regexp_full_match(rd, '\d{4}-\d{2}') THEN TRY_CAST(rd || '-01' AS DATE)
+            WHEN regexp_full_match(rd, '\d{4}') THEN TRY_CAST(rd || '-01-01' AS DATE) END AS album_release_date,
+       album_type, primary_artist_id, primary_artist_name, all_artist_ids, all_artist_names,
+       md5(concat_ws('||', coalesce(track_name, ''), coalesce(CAST(duration_ms AS VARCHAR), ''),
+                     coalesce(CAST(is_explicit AS VARCHAR), ''), coalesce(CAST(popularity AS VARCHAR), ''),
+                     coalesce(preview_url, ''), coalesce(album_id, ''), coalesce(primary_artist_id, ''))) AS row_hash,
+       source_file, loaded_at, raw
+FROM s WHERE track_id IS NOT NULL
+"""
+
+ROW_HASH = f"SELECT track_id, loaded_at, row_hash FROM ({FLATTENED})"
+
+LATEST_STAGED_PER_TRACK = f"""
+WITH f AS ({FLATTENED}),
+r AS (SELECT *, row_number() OVER (PARTITION BY track_id ORDER BY loaded_at DESC, raw DESC, source_file DESC) AS rn,
+             count(*) OVER (PARTITION BY track_id) AS staged_rows FROM f)
+SELECT track_id, raw, source_file, loaded_at, row_hash, staged_rows FROM r WHERE rn = 1
+"""
+
+CURRENT = """
+SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY track_id ORDER BY version_number DESC, track_sk DESC) AS rn,
+                      count(*) OVER (PARTITION BY track_id) AS current_rows
+               FROM track_dim WHERE is_current_flag) WHERE rn = 1
+"""
+
+CLASSIFY_TRACK_CHANGES = f"""
+WITH i AS ({LATEST_STAGED_PER_TRACK}), c AS ({CURRENT})
+SELECT coalesce(c.track_id, i.track_id) AS track_id,
+       CASE WHEN c.track_id IS NULL THEN 'new' WHEN i.track_id IS NULL THEN 'absent'
+            WHEN c.row_hash = i.row_hash THEN 'unchanged'
+            WHEN i.loaded_at <= c.effective_start_timestamp THEN 'stale' ELSE 'changed' END AS label,
+       c.track_sk AS current_sk, c.version_number AS current_version, c.row_hash AS current_hash,
+       i.row_hash AS incoming_hash, i.loaded_at AS incoming_loaded_at, c.current_rows
+FROM c FULL OUTER JOIN i ON c.track_id = i.track_id
+"""
+
+MERGE_OUTCOME_COUNTS = f"""
+WITH l AS ({CLASSIFY_TRACK_CHANGES}),
+labels(label) AS (VALUES ('new'), ('changed'), ('unchanged'), ('absent'), ('stale'))
+SELECT labels.label, count(l.track_id) AS tracks,
+       CASE WHEN labels.label IN ('new', 'changed') THEN count(l.track_id) ELSE 0 END AS rows_inserted,
+       CASE WHEN labels.label = 'changed' THEN coalesce(sum(l.current_rows), 0) ELSE 0 END AS rows_closed
+FROM labels LEFT JOIN l ON l.label = labels.label GROUP BY labels.label
+"""
+
+BACKFILL_DIMENSION_HISTORY = f"""
+WITH f AS ({FLATTENED}),
+b AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY track_id, loaded_at ORDER BY raw DESC) AS rn FROM f)
+      WHERE rn = 1),
+o AS (SELECT *, lag(row_hash) OVER (PARTITION BY track_id ORDER BY loaded_at) AS prev FROM b),
+v AS (SELECT * FROM o WHERE prev IS NULL OR prev <> row_hash)
+SELECT row_number() OVER (ORDER BY loaded_at, track_id) AS track_sk, track_id, track_name, duration_ms, is_explicit,
+       popularity, preview_url, album_id, album_name, album_release_date, album_type, primary_artist_id,
+       primary_artist_name, all_artist_ids, all_artist_names, row_hash, loaded_at AS effective_start_timestamp,
+       lead(loaded_at) OVER (PARTITION BY track_id ORDER BY loaded_at) AS effective_end_timestamp,
+       lead(loaded_at) OVER (PARTITION BY track_id ORDER BY loaded_at) IS NULL AS is_current_flag,
+       CAST(row_number() OVER (PARTITION BY track_id ORDER BY loaded_at) AS INTEGER) AS version_number,
+       NULL::TIMESTAMP AS created_at, NULL::TIMESTAMP AS updated_at
+FROM v
+"""
+
+CURRENT_TRACK_SNAPSHOT = f"""
+SELECT track_sk, track_id, track_name, popularity, album_id, album_name, primary_artist_id, version_number,
+       effective_start_timestamp, current_rows FROM ({CURRENT})
+"""
+
+EXPIRED_HISTORY = """
+SELECT track_sk, track_id, version_number, row_hash, effective_start_timestamp, effective_end_timestamp,
+       CAST(floor(date_diff('microsecond', effective_start_timestamp, effective_end_timestamp) / 1e6) AS BIGINT)
+         AS lifetime_seconds
+FROM track_dim WHERE effective_end_timestamp IS NOT NULL
+"""
+
+MOST_CHANGED_TRACKS = """
+SELECT CAST(row_number() OVER (ORDER BY versions DESC, track_id) AS INTEGER) AS rank, * FROM (
+  SELECT track_id, count(*) AS versions, min(effective_start_timestamp) AS first_start,
+         max(effective_start_timestamp) AS last_start FROM track_dim GROUP BY track_id
+  ORDER BY versions DESC, track_id LIMIT 100)
+"""
+
+DIMENSION_AS_OF = """
+SELECT track_id, track_sk, version_number, track_name, popularity, album_id, row_hash, effective_start_timestamp,
+       valid_rows FROM (
+  SELECT *, row_number() OVER (PARTITION BY track_id ORDER BY version_number DESC, track_sk DESC) AS rn,
+         count(*) OVER (PARTITION BY track_id) AS valid_rows
+  FROM track_dim WHERE effective_start_timestamp <= TIMESTAMP '2023-12-01 00:00:00'
+   AND (effective_end_timestamp IS NULL OR TIMESTAMP '2023-12-01 00:00:00' < effective_end_timestamp))
+WHERE rn = 1
+"""
+
+STAGING_BACKLOG_BY_DAY = """
+SELECT CAST(loaded_at AS DATE) AS day, count(DISTINCT source_file) AS files, count(*) AS rows,
+       count(DISTINCT json_extract_string(raw, '$.id')) AS tracks,
+       count(*) FILTER (WHERE json_extract_string(raw, '$.id') IS NULL) AS null_key_rows
+FROM track_staging GROUP BY 1
+"""
+
+REJECTED_LANDING_FILES_SHAPE = """
+SELECT file_path, count(*) AS total_lines FROM landed_lines GROUP BY file_path
+"""
+
+QUERIES: dict[str, str] = {
+    "row_hash": ROW_HASH,
+    "latest_staged_per_track": LATEST_STAGED_PER_TRACK,
+    "classify_track_changes": CLASSIFY_TRACK_CHANGES,
+    "merge_outcome_counts": MERGE_OUTCOME_COUNTS,
+    "backfill_dimension_history": BACKFILL_DIMENSION_HISTORY,
+    "current_track_snapshot": CURRENT_TRACK_SNAPSHOT,
+    "expired_history": EXPIRED_HISTORY,
+    "most_changed_tracks": MOST_CHANGED_TRACKS,
+    "dimension_as_of": DIMENSION_AS_OF,
+    "staging_backlog_by_day": STAGING_BACKLOG_BY_DAY,
+}
