@@ -132,7 +132,8 @@ def repair_duplicate_current_rows(spark: SparkSession, tables_dir: str) -> DataF
 def replay_safety_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merging the same staging twice: the second merge must change nothing."""
     t = Tables(spark, tables_dir)
-    first = scd2.merge_staging(t.track_dim, t.track_staging).dimension
+    # The first result is materialized so the second merge plans over a table.
+    first = scd2.merge_staging(t.track_dim, t.track_staging).dimension.checkpoint()
     second = scd2.merge_staging(first, t.track_staging).dimension
     compared = [c for c in DIM_COLUMNS if c not in ("track_sk", "created_at", "updated_at")]
     a = first.select("track_sk", F.struct(*compared).alias("_a"))
