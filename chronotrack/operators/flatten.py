@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from chronotrack.functions.dates import release_date
 from chronotrack.functions.hashing import row_hash
-from chronotrack.functions.json import doc_field
+from chronotrack.functions.json import doc_field, key_text
 from chronotrack.spec import DIM_ATTRIBUTE_COLUMNS, TRACK_SPEC, DimensionSpec
 
 
@@ -24,14 +24,13 @@ def artist_arrays(doc: Column, max_artists: int = 3) -> tuple[Column, Column, Co
 
 
 def flattened_columns(doc: Column, spec: DimensionSpec = TRACK_SPEC) -> list[Column]:
-    """Key, the 13 attribute columns and the row hash of a parsed document."""
+    """The 13 attribute columns and the row hash of a parsed document."""
     values = {a.name: doc_field(doc, a.path, a.type) for a in spec.attributes}
     _, ids, names = artist_arrays(doc, spec.max_artists)
     values["album_release_date"] = release_date(values.pop("album_release_date_text"))
     values["all_artist_ids"] = ids
     values["all_artist_names"] = names
-    cols = [doc_field(doc, spec.key_path, "string").alias(spec.key)]
-    cols += [values[name].alias(name) for name in DIM_ATTRIBUTE_COLUMNS]
+    cols = [values[name].alias(name) for name in DIM_ATTRIBUTE_COLUMNS]
     cols.append(row_hash(*[values[name] for name in spec.tracked]).alias("row_hash"))
     return cols
 
@@ -40,16 +39,18 @@ def flatten_tracks(staged: DataFrame, raw: str = "raw", keep: tuple[str, ...] =
                    spec: DimensionSpec = TRACK_SPEC, drop_null_keys: bool = True) -> DataFrame:
     """One row per staged document: key, typed attributes, row hash and lineage.
 
-    The document is parsed once into a variant; every field is read from it.
-    Absent keys, JSON null and values that do not cast give NULL. Unknown fields
-    are ignored.
+    The key is read first (a column named like the key is reused when present,
+    so an upstream grouping on it keeps its partitioning); rows without one are
+    dropped before the document is parsed, once, into a variant from which every
+    field is read. Absent keys, JSON null and values that do not cast give NULL.
+    Unknown fields are ignored.
     """
-    doc = F.try_parse_json(F.col(raw))
-    parsed = staged.select(doc.alias("_doc"), *keep)
-    out = parsed.select(*flattened_columns(F.col("_doc"), spec), *keep)
+    key = F.col(spec.key) if spec.key in staged.columns else key_text(F.col(raw), spec.key_path)
+    keyed = staged.select(key.alias(spec.key), raw, *[k for k in keep if k != raw])
     if drop_null_keys:
-        out = out.where(F.col(spec.key).isNotNull())
-    return out
+        keyed = keyed.where(F.col(spec.key).isNotNull())
+    parsed = keyed.select(spec.key, F.try_parse_json(F.col(raw)).alias("_doc"), *keep)
+    return parsed.select(spec.key, *flattened_columns(F.col("_doc"), spec), *keep)
 
 
 def row_hash_of(raw: Column, spec: DimensionSpec = TRACK_SPEC) -> Column:

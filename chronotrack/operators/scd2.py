@@ -61,15 +61,12 @@ def current_summary(dim: DataFrame) -> DataFrame:
 
 def incoming_latest(staging: DataFrame) -> DataFrame:
     """Staging collapsed to one flattened row per track: what one merge applies."""
-    latest = latest_per_key(staging)
-    return flatten_tracks(latest.select("raw", "source_file", "loaded_at", "staged_rows"),
-                          keep=("source_file", "loaded_at", "staged_rows"))
+    return flatten_tracks(latest_per_key(staging), keep=("source_file", "loaded_at", "staged_rows"))
 
 
 def incoming_batches(staging: DataFrame) -> DataFrame:
     """Staging as one flattened row per (track, loaded_at): each load time a batch."""
-    per_batch = latest_per_key_and_batch(staging)
-    return flatten_tracks(per_batch.select("raw", "source_file", "loaded_at"))
+    return flatten_tracks(latest_per_key_and_batch(staging))
 
 
 def label_column(has_current, has_incoming, same_hash, not_later):
