@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chronotrack.operators.timeutil import seconds_between
+from chronotrack.operators.timeutil import ntz_literal, seconds_between
 
 VERSION_ORDER = ["effective_start_timestamp", "version_number", "track_sk"]
 
@@ -30,7 +30,7 @@ def current_snapshot(dim: DataFrame) -> DataFrame:
 
 def as_of(dim: DataFrame, at: dt.datetime) -> DataFrame:
     """The version of every track valid at ``at``; intervals are half-open."""
-    t = F.lit(at).cast("timestamp_ntz") if not isinstance(at, Column) else at
+    t = ntz_literal(at)
     valid = dim.where((F.col("effective_start_timestamp") <= t)
                       & (F.col("effective_end_timestamp").isNull() | (t < F.col("effective_end_timestamp"))))
     cols = ["track_name", "popularity", "album_id", "row_hash", "effective_start_timestamp"]
@@ -39,7 +39,7 @@ def as_of(dim: DataFrame, at: dt.datetime) -> DataFrame:
 
 def versions_in_window(dim: DataFrame, start: dt.datetime, end: dt.datetime) -> DataFrame:
     """Versions valid at any time in [start, end), with the part of it they cover."""
-    lo, hi = F.lit(start).cast("timestamp_ntz"), F.lit(end).cast("timestamp_ntz")
+    lo, hi = ntz_literal(start), ntz_literal(end)
     s, e = F.col("effective_start_timestamp"), F.col("effective_end_timestamp")
     overlapping = dim.where((s < hi) & (e.isNull() | (e > lo)))
     cov_from = F.greatest(s, lo)

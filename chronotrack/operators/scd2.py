@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from chronotrack.operators.flatten import flatten_tracks
 from chronotrack.operators.keys import assign_keys
+from chronotrack.operators.timeutil import ntz_literal
 from chronotrack.operators.latest import latest_per_key, latest_per_key_and_batch
 from chronotrack.spec import DIM_ATTRIBUTE_COLUMNS, DIM_COLUMNS, DIM_SCHEMA
 
@@ -129,27 +130,29 @@ def open_versions(dim: DataFrame, changes: DataFrame) -> DataFrame:
 def apply_changes(dim: DataFrame, changes: DataFrame, run_ts: dt.datetime | None = None) -> MergeResult:
     """Apply incoming batches (one row per track and loaded_at) to the dimension."""
     run_ts = run_ts or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    stamp = F.lit(run_ts).cast("timestamp_ntz")
+    stamp = ntz_literal(run_ts)
     dim = conform(dim)
     openers = open_versions(dim, changes.select(*CHANGE_COLUMNS))
-
-    closes = openers.where(F.col("close_current_at").isNotNull()).select("track_id", "close_current_at")
-    current = dim.where(F.col("is_current_flag"))
-    marked = current.join(closes, "track_id", "left")
-    is_closing = F.col("close_current_at").isNotNull()
-    closed = marked.where(is_closing).withColumn("effective_end_timestamp", F.col("close_current_at")) \
-        .withColumn("is_current_flag", F.lit(False)).select(*DIM_COLUMNS)
-    kept_current = marked.where(~is_closing).select(*DIM_COLUMNS)
-
     new_rows = openers.select(
         "track_id", *DIM_ATTRIBUTE_COLUMNS, "row_hash",
         F.col("loaded_at").alias("effective_start_timestamp"),
         "effective_end_timestamp",
         F.col("effective_end_timestamp").isNull().alias("is_current_flag"),
         "version_number",
-        stamp.alias("created_at"), stamp.alias("updated_at"))
+        stamp.alias("created_at"), stamp.alias("updated_at"), "close_current_at")
     max_sk = dim.agg(F.coalesce(F.max("track_sk"), F.lit(0)).alias("m")).scalar()
-    inserted = conform(assign_keys(new_rows, ["effective_start_timestamp", "track_id"], max_sk))
+    # Keys are assigned over a checkpoint, so the opening rows are computed once;
+    # the closing times below are read back from it.
+    keyed = assign_keys(new_rows, ["effective_start_timestamp", "track_id"], max_sk)
+    inserted = conform(keyed)
+
+    closes = keyed.where(F.col("close_current_at").isNotNull()).select("track_id", "close_current_at")
+    current = dim.where(F.col("is_current_flag"))
+    marked = current.join(closes, "track_id", "left")
+    is_closing = F.col("close_current_at").isNotNull()
+    closed = marked.where(is_closing).withColumn("effective_end_timestamp", F.col("close_current_at")) \
+        .withColumn("is_current_flag", F.lit(False)).select(*DIM_COLUMNS)
+    kept_current = marked.where(~is_closing).select(*DIM_COLUMNS)
 
     old_history = dim.where(~F.col("is_current_flag") | F.col("is_current_flag").isNull())
     new_current = kept_current.unionByName(inserted.where(F.col("is_current_flag")))

@@ -21,3 +21,10 @@ def fractional_seconds_between(start: Column, end: Column) -> Column:
 
 def whole_hours_between(start: Column, end: Column) -> Column:
     return F.floor(micros_between(start, end) / F.lit(3_600_000_000)).cast("long")
+
+
+def ntz_literal(value) -> Column:
+    """A wall-clock timestamp literal, independent of the Python and session zones."""
+    if isinstance(value, Column):
+        return value
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
