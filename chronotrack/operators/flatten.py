@@ -12,21 +12,36 @@ from chronotrack.spec import DIM_ATTRIBUTE_COLUMNS, TRACK_SPEC, DimensionSpec
 
 
 def artist_arrays(doc: Column, max_artists: int = 3) -> tuple[Column, Column, Column]:
-    """(artist_count, ids, names) of the first ``max_artists`` artists.
+    """(artist_count, ids, names) of the first ``max_artists`` artists of a variant document.
 
     Ids and names each leave out their own NULLs, so the two arrays can differ in
     length; no artists gives two empty arrays, never NULL.
     """
-    ids = [doc_field(doc, f"$.artists[{i}].id", "string") for i in range(max_artists)]
-    names = [doc_field(doc, f"$.artists[{i}].name", "string") for i in range(max_artists)]
-    count = F.coalesce(F.array_size(F.try_variant_get(doc, "$.artists", "array<variant>")), F.lit(0))
-    return count, F.array_compact(F.array(*ids)), F.array_compact(F.array(*names))
+    artists = F.try_variant_get(doc, "$.artists", "array<struct<id: string, name: string>>")
+    return artist_arrays_of(artists, max_artists)
 
 
-def flattened_columns(doc: Column, spec: DimensionSpec = TRACK_SPEC) -> list[Column]:
-    """The 13 attribute columns and the row hash of a parsed document."""
-    values = {a.name: doc_field(doc, a.path, a.type) for a in spec.attributes}
-    _, ids, names = artist_arrays(doc, spec.max_artists)
+def artist_arrays_of(artists: Column, max_artists: int = 3) -> tuple[Column, Column, Column]:
+    """The same, from an already typed ``array<struct<id, name>>``."""
+    first = F.slice(F.coalesce(artists, F.array()), 1, max_artists)
+    ids = F.array_compact(F.transform(first, lambda a: a.getField("id")))
+    names = F.array_compact(F.transform(first, lambda a: a.getField("name")))
+    count = F.coalesce(F.array_size(artists), F.lit(0))
+    return count, ids, names
+
+
+def typed_document(raw: Column, spec: DimensionSpec = TRACK_SPEC) -> Column:
+    """The fields a dimension reads, cast from the JSON text in one pass.
+
+    Absent keys, JSON null and values that do not cast give NULL field by field.
+    """
+    return F.try_variant_get(F.try_parse_json(raw), "$", spec.document_type)
+
+
+def flattened_columns(spec: DimensionSpec = TRACK_SPEC) -> list[Column]:
+    """The 13 attribute columns and the row hash, over the typed document ``_d``."""
+    values = {a.name: F.expr(a.field) for a in spec.attributes}
+    _, ids, names = artist_arrays_of(F.col("_d.artists"), spec.max_artists)
     values["album_release_date"] = release_date(values.pop("album_release_date_text"))
     values["all_artist_ids"] = ids
     values["all_artist_names"] = names
@@ -41,20 +56,20 @@ def flatten_tracks(staged: DataFrame, raw: str = "raw", keep: tuple[str, ...] =
 
     The key is read first (a column named like the key is reused when present,
     so an upstream grouping on it keeps its partitioning); rows without one are
-    dropped before the document is parsed, once, into a variant from which every
-    field is read. Absent keys, JSON null and values that do not cast give NULL.
-    Unknown fields are ignored.
+    dropped before the document is parsed, once, and cast to the document's
+    struct type in a single pass. Unknown fields are ignored.
     """
     key = F.col(spec.key) if spec.key in staged.columns else key_text(F.col(raw), spec.key_path)
     keyed = staged.select(key.alias(spec.key), raw, *[k for k in keep if k != raw])
     if drop_null_keys:
         keyed = keyed.where(F.col(spec.key).isNotNull())
-    parsed = keyed.select(spec.key, F.try_parse_json(F.col(raw)).alias("_doc"), *keep)
-    return parsed.select(spec.key, *flattened_columns(F.col("_doc"), spec), *keep)
+    typed = keyed.select(spec.key, typed_document(F.col(raw), spec).alias("_d"), *keep)
+    return typed.select(spec.key, *flattened_columns(spec), *keep)
 
 
-def row_hash_of(raw: Column, spec: DimensionSpec = TRACK_SPEC) -> Column:
-    """Row hash of a JSON text, computed from its tracked fields."""
-    doc = F.try_parse_json(raw)
-    values = {a.name: doc_field(doc, a.path, a.type) for a in spec.attributes}
-    return row_hash(*[values[name] for name in spec.tracked])
+def with_row_hash(df: DataFrame, raw: str = "raw", name: str = "row_hash",
+                  spec: DimensionSpec = TRACK_SPEC) -> DataFrame:
+    """``df`` with the row hash of its JSON text column ``raw``."""
+    typed = df.withColumn("_d", typed_document(F.col(raw), spec))
+    values = {a.name: F.expr(a.field) for a in spec.attributes}
+    return typed.withColumn(name, row_hash(*[values[n] for n in spec.tracked])).drop("_d")

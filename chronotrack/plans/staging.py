@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chronotrack.operators import approx, scd2, staging_reports as sr
+from chronotrack.functions.json import key_text
 from chronotrack.operators.flatten import artist_arrays, flatten_tracks
 from chronotrack.operators.latest import latest_per_key
 from chronotrack.operators.timeutil import seconds_between
@@ -20,13 +21,11 @@ def flatten_staged_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def artist_arrays_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     staged = Tables(spark, tables_dir).track_staging
-    doc = F.try_parse_json(F.col("raw"))
-    parsed = staged.select(doc.alias("_doc"), "loaded_at")
-    count, ids, names = artist_arrays(F.col("_doc"))
-    out = parsed.select(F.try_variant_get(F.col("_doc"), "$.id", "string").alias("track_id"), "loaded_at",
-                        count.cast("int").alias("artist_count"), ids.alias("all_artist_ids"),
-                        names.alias("all_artist_names"))
-    return out.where(F.col("track_id").isNotNull())
+    keyed = staged.select(key_text(F.col("raw")).alias("track_id"), "raw", "loaded_at") \
+        .where(F.col("track_id").isNotNull())
+    count, ids, names = artist_arrays(F.try_parse_json(F.col("raw")))
+    return keyed.select("track_id", "loaded_at", count.cast("int").alias("artist_count"),
+                        ids.alias("all_artist_ids"), names.alias("all_artist_names"))
 
 
 def row_hash_query(spark: SparkSession, tables_dir: str) -> DataFrame:

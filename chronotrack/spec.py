@@ -17,6 +17,7 @@ class Attribute:
     name: str
     path: str          # JSON path inside the staged document
     type: str          # Spark SQL type name the value is cast to
+    field: str         # the same value as an expression over the typed document ``_d``
 
 
 @dataclass(frozen=True)
@@ -25,6 +26,7 @@ class DimensionSpec:
     key_path: str
     attributes: tuple[Attribute, ...]
     tracked: tuple[str, ...]                 # hashed columns, in hash order
+    document_type: str                       # the fields read from a document, as one struct type
     sk: str = "track_sk"
     max_artists: int = 3
     length_limits: dict = field(default_factory=dict)
@@ -34,19 +36,26 @@ class DimensionSpec:
         return [a.name for a in self.attributes]
 
 
-# The flattened columns of a track document: name, JSON path, type.
+# The fields of a track document that the dimension reads, cast in one pass.
+TRACK_DOCUMENT_TYPE = (
+    "struct<id: string, name: string, duration_ms: int, explicit: boolean, popularity: int, "
+    "preview_url: string, album: struct<id: string, name: string, release_date: string, album_type: string>, "
+    "artists: array<struct<id: string, name: string>>>"
+)
+
+# The flattened columns of a track document: name, JSON path, type, typed field.
 TRACK_ATTRIBUTES = (
-    Attribute("track_name", "$.name", "string"),
-    Attribute("duration_ms", "$.duration_ms", "int"),
-    Attribute("is_explicit", "$.explicit", "boolean"),
-    Attribute("popularity", "$.popularity", "int"),
-    Attribute("preview_url", "$.preview_url", "string"),
-    Attribute("album_id", "$.album.id", "string"),
-    Attribute("album_name", "$.album.name", "string"),
-    Attribute("album_release_date_text", "$.album.release_date", "string"),
-    Attribute("album_type", "$.album.album_type", "string"),
-    Attribute("primary_artist_id", "$.artists[0].id", "string"),
-    Attribute("primary_artist_name", "$.artists[0].name", "string"),
+    Attribute("track_name", "$.name", "string", "_d.name"),
+    Attribute("duration_ms", "$.duration_ms", "int", "_d.duration_ms"),
+    Attribute("is_explicit", "$.explicit", "boolean", "_d.explicit"),
+    Attribute("popularity", "$.popularity", "int", "_d.popularity"),
+    Attribute("preview_url", "$.preview_url", "string", "_d.preview_url"),
+    Attribute("album_id", "$.album.id", "string", "_d.album.id"),
+    Attribute("album_name", "$.album.name", "string", "_d.album.name"),
+    Attribute("album_release_date_text", "$.album.release_date", "string", "_d.album.release_date"),
+    Attribute("album_type", "$.album.album_type", "string", "_d.album.album_type"),
+    Attribute("primary_artist_id", "$.artists[0].id", "string", "get(_d.artists, 0).id"),
+    Attribute("primary_artist_name", "$.artists[0].name", "string", "get(_d.artists, 0).name"),
 )
 
 # The seven hashed columns, in the order they are joined for the row hash.
@@ -62,7 +71,7 @@ TRACK_LENGTH_LIMITS = {
 
 TRACK_SPEC = DimensionSpec(
     key="track_id", key_path="$.id", attributes=TRACK_ATTRIBUTES,
-    tracked=TRACK_TRACKED, length_limits=TRACK_LENGTH_LIMITS,
+    tracked=TRACK_TRACKED, document_type=TRACK_DOCUMENT_TYPE, length_limits=TRACK_LENGTH_LIMITS,
 )
 
 # Flattened attribute columns as stored in the dimension, in table order.

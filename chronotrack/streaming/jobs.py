@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from chronotrack.functions.json import key_text
 from chronotrack.operators import extract, landing, scd2
-from chronotrack.operators.flatten import row_hash_of
+from chronotrack.operators.flatten import with_row_hash
 from chronotrack.sources.store import DimensionStore
 from chronotrack.spec import LANDED_LINES_SCHEMA, STAGING_SCHEMA
 from chronotrack.streaming.sink import BatchSink
@@ -169,8 +169,8 @@ def run_daily_load_counts(staging: DataFrame, facts: BatchSink, closed: BatchSin
     """
     def add(batch: DataFrame, batch_id: int) -> None:
         if not facts.done(batch_id):
-            keyed = batch.select(F.to_date("loaded_at").alias("day"), key_text(F.col("raw")).alias("track_id"),
-                                 row_hash_of(F.col("raw")).alias("row_hash"))
+            keyed = with_row_hash(batch).select(F.to_date("loaded_at").alias("day"),
+                                                key_text(F.col("raw")).alias("track_id"), "row_hash")
             facts.write(batch_id, keyed.groupBy("day", "track_id", "row_hash").agg(
                 F.count(F.lit(1)).alias("rows")))
         if closed.done(batch_id):
