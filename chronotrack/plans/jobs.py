@@ -43,7 +43,9 @@ def merge_staging_job(dim_store: DimensionStore, staging_store: StagingStore,
     run_ts = run_ts or _now()
     dim = dim_store.read()
     staging = staging_store.read()
-    incoming = scd2.incoming_latest(staging)
+    # One row per track, written once: labelling and applying both read it, so
+    # staging is scanned and aggregated a single time.
+    incoming = scd2.incoming_latest(staging).checkpoint()
     counts = {r.label: r.n for r in scd2.classify(dim, incoming).groupBy("label")
               .agg(F.count(F.lit(1)).alias("n")).collect()}
     report = {label: int(counts.get(label, 0)) for label in scd2.LABELS}
