@@ -132,6 +132,246 @@ REJECTED_LANDING_FILES_SHAPE = """
 SELECT file_path, count(*) AS total_lines FROM landed_lines GROUP BY file_path
 """
 
+FLATTEN_STAGED_TRACKS = f"""
+SELECT track_id, track_name, duration_ms, is_explicit, popularity, preview_url, album_id, album_name,
+       album_release_date, album_type, primary_artist_id, primary_artist_name, all_artist_ids, all_artist_names,
+       row_hash, source_file, loaded_at FROM ({FLATTENED})
+"""
+
+# Release pages: one row per listed album, with its 0-based position.
+LISTED = """
+WITH p AS (SELECT page_id, batch_ts, from_json(json_extract(body, '$.albums.items'), '["json"]') AS items
+           FROM release_pages WHERE json_valid(body) AND json_type(body) = 'OBJECT'),
+e AS (SELECT page_id, batch_ts, unnest(items) AS item, unnest(generate_series(0, len(items) - 1)) AS album_pos
+      FROM p WHERE items IS NOT NULL AND len(items) > 0)
+SELECT page_id, batch_ts, CAST(album_pos AS INTEGER) AS album_pos, json_extract_string(item, '$.id') AS album_id,
+       json_extract_string(item, '$.name') AS album_name,
+       json_extract_string(item, '$.release_date') AS release_date_text,
+       json_extract_string(item, '$.album_type') AS album_type,
+       TRY_CAST(json_extract_string(item, '$.total_tracks') AS INTEGER) AS total_tracks
+FROM e
+"""
+
+RELEASE_ALBUM_LISTING = LISTED
+
+FIRST_ALBUMS_PER_RUN = f"SELECT page_id, batch_ts, album_pos, album_id FROM ({LISTED}) WHERE album_pos < 5"
+
+DUPLICATE_ALBUM_LISTINGS = f"""
+SELECT page_id, album_id, count(*) AS listings, CAST(min(album_pos) AS INTEGER) AS first_pos
+FROM ({LISTED}) WHERE album_id IS NOT NULL GROUP BY page_id, album_id HAVING count(*) >= 2
+"""
+
+TRACK_PAGES = """
+SELECT capture_id, page_id, album_id, body, from_json(json_extract(body, '$.items'), '["json"]') AS items,
+       TRY_CAST(json_extract_string(body, '$.total') AS INTEGER) AS total,
+       json_extract_string(body, '$.next') AS next
+FROM album_track_pages WHERE json_valid(body) AND json_type(body) = 'OBJECT'
+"""
+
+ALBUM_TRACK_ITEMS = f"""
+WITH e AS (SELECT capture_id, page_id, album_id, unnest(items) AS item,
+                  unnest(generate_series(0, len(items) - 1)) AS track_pos
+           FROM ({TRACK_PAGES}) WHERE items IS NOT NULL AND len(items) > 0)
+SELECT capture_id, page_id, album_id, CAST(track_pos AS INTEGER) AS track_pos,
+       json_extract_string(item, '$.id') AS track_id, json_extract_string(item, '$.name') AS track_name,
+       TRY_CAST(json_extract_string(item, '$.duration_ms') AS INTEGER) AS duration_ms,
+       TRY_CAST(json_extract_string(item, '$.explicit') AS BOOLEAN) AS is_explicit,
+       TRY_CAST(json_extract_string(item, '$.track_number') AS INTEGER) AS track_number,
+       TRY_CAST(json_extract_string(item, '$.disc_number') AS INTEGER) AS disc_number,
+       TRY_CAST(json_extract_string(item, '$.is_local') AS BOOLEAN) AS is_local,
+       json_extract_string(item, '$.preview_url') AS preview_url,
+       CAST(coalesce(json_array_length(item, '$.artists'), 0) AS INTEGER) AS artist_count,
+       json_extract_string(item, '$.artists[0].id') AS primary_artist_id
+FROM e
+"""
+
+EMPTY_ALBUM_LISTINGS = f"""
+SELECT capture_id, page_id, album_id, total FROM ({TRACK_PAGES}) WHERE items IS NULL OR len(items) = 0
+"""
+
+TRUNCATED_TRACK_LISTINGS = f"""
+SELECT capture_id, page_id, album_id, total, CAST(coalesce(len(items), 0) AS INTEGER) AS captured,
+       CAST(coalesce(total - coalesce(len(items), 0), 0) AS INTEGER) AS missing
+FROM ({TRACK_PAGES}) WHERE next IS NOT NULL OR total > coalesce(len(items), 0)
+"""
+
+ALBUM_ENRICHMENT_FIELDS = """
+WITH c AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY page_id, album_id ORDER BY capture_id DESC) AS rn
+                          FROM album_details) WHERE rn = 1 AND json_valid(body) AND json_type(body) = 'OBJECT')
+SELECT page_id, album_id, json_extract_string(body, '$.name') AS name,
+       json_extract_string(body, '$.release_date') AS release_date_text,
+       json_extract_string(body, '$.album_type') AS album_type,
+       CASE WHEN json_type(body, '$.popularity') IS NULL THEN 0
+            WHEN json_type(body, '$.popularity') = 'NULL' THEN NULL
+            ELSE TRY_CAST(json_extract_string(body, '$.popularity') AS INTEGER) END AS popularity,
+       CASE WHEN json_type(body, '$.popularity') IS NULL THEN 'absent'
+            WHEN json_type(body, '$.popularity') = 'NULL' THEN 'null' ELSE 'value' END AS popularity_state
+FROM c
+"""
+
+ALBUM_TRACK_VERSIONS = """
+SELECT album_id, count(DISTINCT track_id) AS tracks,
+       count(DISTINCT CASE WHEN is_current_flag THEN track_id END) AS current_tracks, count(*) AS versions,
+       max(effective_start_timestamp) AS latest_start,
+       arg_max_null(album_name, (effective_start_timestamp, track_sk)) AS album_name
+FROM track_dim GROUP BY album_id
+"""
+
+DAILY_CHANGE_ACTIVITY = """
+WITH ev AS (SELECT CAST(effective_start_timestamp AS DATE) AS day, track_id, 1 AS o,
+                   CASE WHEN version_number = 1 THEN 1 ELSE 0 END AS n, 0 AS c FROM track_dim
+            UNION ALL
+            SELECT CAST(effective_end_timestamp AS DATE), track_id, 0, 0, 1 FROM track_dim
+            WHERE effective_end_timestamp IS NOT NULL)
+SELECT day, CAST(sum(o) AS BIGINT) AS versions_opened, CAST(sum(n) AS BIGINT) AS new_tracks,
+       CAST(sum(c) AS BIGINT) AS versions_closed, count(DISTINCT track_id) AS tracks_touched
+FROM ev WHERE day IS NOT NULL GROUP BY day
+"""
+
+DIMENSION_CONSTRAINT_VIOLATIONS = """
+WITH r AS (
+  SELECT count(*) FILTER (WHERE track_sk IS NULL) AS track_sk_null,
+         count(*) FILTER (WHERE track_id IS NULL) AS track_id_null,
+         count(*) FILTER (WHERE row_hash IS NULL) AS row_hash_null,
+         count(*) FILTER (WHERE effective_start_timestamp IS NULL) AS start_null,
+         count(*) FILTER (WHERE is_current_flag IS NULL) AS flag_null,
+         count(*) FILTER (WHERE length(track_id) > 32) AS length_track_id,
+         count(*) FILTER (WHERE length(track_name) > 255 OR length(album_name) > 255
+                          OR length(primary_artist_name) > 255) AS length_names,
+         count(*) FILTER (WHERE length(preview_url) > 1024 OR length(album_type) > 50 OR length(row_hash) > 64
+                          OR length(album_id) > 32 OR length(primary_artist_id) > 32) AS length_other
+  FROM track_dim),
+d AS (SELECT coalesce(sum(n), 0) AS track_sk_repeated
+      FROM (SELECT count(*) AS n FROM track_dim WHERE track_sk IS NOT NULL GROUP BY track_sk HAVING count(*) > 1))
+SELECT rule, CAST(violations AS BIGINT) AS violations FROM (
+  UNPIVOT (SELECT * FROM r, d) ON track_sk_null, track_id_null, row_hash_null, start_null, flag_null,
+          track_sk_repeated, length_track_id, length_names, length_other INTO NAME rule VALUE violations)
+"""
+
+TRACK_CHANGE_LOG = """
+SELECT track_sk, track_id, version_number, changed_at, name_changed, duration_changed, explicit_changed,
+       popularity_changed, preview_changed, album_changed, artist_changed FROM (
+  SELECT track_sk, track_id, version_number, effective_start_timestamp AS changed_at,
+         row_number() OVER w AS n,
+         track_name IS DISTINCT FROM lag(track_name) OVER w AS name_changed,
+         duration_ms IS DISTINCT FROM lag(duration_ms) OVER w AS duration_changed,
+         is_explicit IS DISTINCT FROM lag(is_explicit) OVER w AS explicit_changed,
+         popularity IS DISTINCT FROM lag(popularity) OVER w AS popularity_changed,
+         coalesce(preview_url, '') <> coalesce(lag(preview_url) OVER w, '') AS preview_changed,
+         album_id IS DISTINCT FROM lag(album_id) OVER w AS album_changed,
+         primary_artist_id IS DISTINCT FROM lag(primary_artist_id) OVER w AS artist_changed
+  FROM track_dim
+  WINDOW w AS (PARTITION BY track_id ORDER BY effective_start_timestamp, version_number, track_sk))
+WHERE n > 1
+"""
+
+VERSIONS_IN_WINDOW = """
+SELECT track_sk, track_id, version_number, popularity, covered_from, covered_to,
+       CAST(floor(date_diff('microsecond', covered_from, covered_to) / 1e6) AS BIGINT) AS covered_seconds
+FROM (SELECT *, greatest(effective_start_timestamp, TIMESTAMP '2023-11-01 00:00:00') AS covered_from,
+             CASE WHEN effective_end_timestamp IS NULL THEN TIMESTAMP '2023-12-01 00:00:00'
+                  ELSE least(effective_end_timestamp, TIMESTAMP '2023-12-01 00:00:00') END AS covered_to
+      FROM track_dim
+      WHERE effective_start_timestamp < TIMESTAMP '2023-12-01 00:00:00'
+        AND (effective_end_timestamp IS NULL OR effective_end_timestamp > TIMESTAMP '2023-11-01 00:00:00'))
+"""
+
+STAGE_STAMP = r"""
+CASE WHEN regexp_matches(source_file, 'tracks_\d{8}_\d{6}\.jsonl')
+     THEN TRY_STRPTIME(regexp_extract(source_file, 'tracks_(\d{8}_\d{6})\.jsonl', 1), '%Y%m%d_%H%M%S') END
+"""
+
+STAGING_LINEAGE_SUMMARY = f"""
+SELECT source_file, min(loaded_at) AS first_loaded_at, max(loaded_at) AS last_loaded_at, count(*) AS rows,
+       count(DISTINCT json_extract_string(raw, '$.id')) AS distinct_tracks,
+       count(*) - count(DISTINCT (raw, loaded_at)) AS duplicate_rows,
+       any_value({STAGE_STAMP}) AS file_stamp,
+       CAST(floor(date_diff('microsecond', any_value({STAGE_STAMP}), min(loaded_at)) / 1e6) AS BIGINT)
+         AS load_delay_seconds
+FROM track_staging GROUP BY source_file
+"""
+
+NULL_KEY_ROWS = """
+SELECT source_file, max(loaded_at) AS loaded_at, count(*) AS null_key_rows,
+       count(*) FILTER (WHERE json_extract_string(raw, '$.is_local') = 'true') AS local_rows
+FROM track_staging WHERE json_extract_string(raw, '$.id') IS NULL GROUP BY source_file
+"""
+
+STAGING_DUPLICATE_ROWS = """
+SELECT json_extract_string(raw, '$.id') AS track_id, source_file, loaded_at, count(*) AS copies
+FROM track_staging GROUP BY raw, source_file, loaded_at HAVING count(*) > 1
+"""
+
+FILE_STAMP_TIMES = r"""
+SELECT file_path, stamp, CASE WHEN stamp IS NOT NULL THEN TRY_STRPTIME(stamp, '%Y%m%d_%H%M%S') END AS batch_ts,
+       lines
+FROM (SELECT file_path, nullif(regexp_extract(file_path, 'tracks_(\d{8}_\d{6})\.jsonl', 1), '') AS stamp,
+             count(*) AS lines FROM landed_lines GROUP BY file_path)
+"""
+
+STALE_STAGED_ROWS = f"""
+WITH l AS ({CLASSIFY_TRACK_CHANGES}), c AS ({CURRENT})
+SELECT l.track_id, incoming_loaded_at, incoming_hash, c.effective_start_timestamp AS current_start, current_hash,
+       CAST(floor(date_diff('microsecond', incoming_loaded_at, c.effective_start_timestamp) / 1e6) AS BIGINT)
+         AS lag_seconds
+FROM l JOIN c ON c.track_id = l.track_id WHERE label = 'stale'
+"""
+
+EXPIRE_CHANGED_VERSIONS = f"""
+WITH l AS ({CLASSIFY_TRACK_CHANGES})
+SELECT d.track_sk, d.track_id, d.row_hash, d.effective_start_timestamp,
+       l.incoming_loaded_at AS effective_end_timestamp, false AS is_current_flag, d.version_number, d.updated_at
+FROM track_dim d JOIN l ON l.track_id = d.track_id WHERE l.label = 'changed' AND d.is_current_flag
+"""
+
+NEW_VERSION_SELECT = """
+SELECT i.track_id, f.track_name, f.duration_ms, f.is_explicit, f.popularity, f.preview_url, f.album_id,
+       f.album_name, f.album_release_date, f.album_type, f.primary_artist_id, f.primary_artist_name,
+       f.all_artist_ids, f.all_artist_names, f.row_hash, f.loaded_at AS effective_start_timestamp,
+       NULL::TIMESTAMP AS effective_end_timestamp, true AS is_current_flag,
+"""
+
+INSERT_NEW_TRACKS = f"""
+WITH l AS ({CLASSIFY_TRACK_CHANGES}), i AS ({LATEST_STAGED_PER_TRACK}), f AS ({FLATTENED})
+{NEW_VERSION_SELECT} 1 AS version_number
+FROM l JOIN i ON i.track_id = l.track_id JOIN f ON f.track_id = i.track_id AND f.raw = i.raw
+  AND f.loaded_at = i.loaded_at AND f.source_file = i.source_file
+WHERE l.label = 'new'
+QUALIFY row_number() OVER (PARTITION BY i.track_id) = 1
+"""
+
+OPEN_NEXT_VERSIONS = f"""
+WITH l AS ({CLASSIFY_TRACK_CHANGES}), i AS ({LATEST_STAGED_PER_TRACK}), f AS ({FLATTENED})
+{NEW_VERSION_SELECT} CAST(l.current_version + 1 AS INTEGER) AS version_number
+FROM l JOIN i ON i.track_id = l.track_id JOIN f ON f.track_id = i.track_id AND f.raw = i.raw
+  AND f.loaded_at = i.loaded_at AND f.source_file = i.source_file
+WHERE l.label = 'changed'
+QUALIFY row_number() OVER (PARTITION BY i.track_id) = 1
+"""
+
+ARTIST_CURRENT_TRACKS = f"""
+WITH c AS ({CURRENT}), e AS (SELECT track_id, primary_artist_id, unnest(list_distinct(all_artist_ids)) AS artist_id
+                              FROM c)
+SELECT artist_id, count(*) AS current_tracks, count(*) FILTER (WHERE primary_artist_id = artist_id) AS primary_tracks
+FROM e WHERE artist_id IS NOT NULL GROUP BY artist_id
+"""
+
+ALBUM_POPULARITY_REVERSIONS = """
+WITH v AS (
+  SELECT track_id, album_id, row_number() OVER w > 1 AS later,
+         popularity IS DISTINCT FROM lag(popularity) OVER w
+         AND track_name IS NOT DISTINCT FROM lag(track_name) OVER w
+         AND duration_ms IS NOT DISTINCT FROM lag(duration_ms) OVER w
+         AND is_explicit IS NOT DISTINCT FROM lag(is_explicit) OVER w
+         AND preview_url IS NOT DISTINCT FROM lag(preview_url) OVER w
+         AND album_id IS NOT DISTINCT FROM lag(album_id) OVER w
+         AND primary_artist_id IS NOT DISTINCT FROM lag(primary_artist_id) OVER w AS pop_only
+  FROM track_dim WINDOW w AS (PARTITION BY track_id ORDER BY effective_start_timestamp, version_number, track_sk))
+SELECT album_id, count(*) FILTER (WHERE pop_only) AS popularity_only_versions,
+       count(DISTINCT CASE WHEN pop_only THEN track_id END) AS tracks, count(*) AS all_later_versions
+FROM v WHERE later GROUP BY album_id HAVING count(*) FILTER (WHERE pop_only) > 0
+"""
+
 QUERIES: dict[str, str] = {
     "row_hash": ROW_HASH,
     "latest_staged_per_track": LATEST_STAGED_PER_TRACK,
@@ -143,4 +383,27 @@ QUERIES: dict[str, str] = {
     "most_changed_tracks": MOST_CHANGED_TRACKS,
     "dimension_as_of": DIMENSION_AS_OF,
     "staging_backlog_by_day": STAGING_BACKLOG_BY_DAY,
+    "flatten_staged_tracks": FLATTEN_STAGED_TRACKS,
+    "release_album_listing": RELEASE_ALBUM_LISTING,
+    "first_albums_per_run": FIRST_ALBUMS_PER_RUN,
+    "duplicate_album_listings": DUPLICATE_ALBUM_LISTINGS,
+    "album_track_items": ALBUM_TRACK_ITEMS,
+    "empty_album_listings": EMPTY_ALBUM_LISTINGS,
+    "truncated_track_listings": TRUNCATED_TRACK_LISTINGS,
+    "album_enrichment_fields": ALBUM_ENRICHMENT_FIELDS,
+    "album_track_versions": ALBUM_TRACK_VERSIONS,
+    "daily_change_activity": DAILY_CHANGE_ACTIVITY,
+    "dimension_constraint_violations": DIMENSION_CONSTRAINT_VIOLATIONS,
+    "track_change_log": TRACK_CHANGE_LOG,
+    "versions_in_window": VERSIONS_IN_WINDOW,
+    "staging_lineage_summary": STAGING_LINEAGE_SUMMARY,
+    "null_key_rows": NULL_KEY_ROWS,
+    "staging_duplicate_rows": STAGING_DUPLICATE_ROWS,
+    "file_stamp_times": FILE_STAMP_TIMES,
+    "stale_staged_rows": STALE_STAGED_ROWS,
+    "expire_changed_versions": EXPIRE_CHANGED_VERSIONS,
+    "insert_new_tracks": INSERT_NEW_TRACKS,
+    "open_next_versions": OPEN_NEXT_VERSIONS,
+    "artist_current_tracks": ARTIST_CURRENT_TRACKS,
+    "album_popularity_reversions": ALBUM_POPULARITY_REVERSIONS,
 }
