@@ -122,7 +122,8 @@ def open_versions(dim: DataFrame, changes: DataFrame) -> DataFrame:
             .withColumn("_k", k)
             .withColumn("effective_end_timestamp", F.lead("loaded_at").over(by_time))
             .withColumn("version_number",
-                        (F.coalesce(F.col("current_version"), F.lit(0)) + F.col("_k")).cast("int"))
+                        F.when(F.col("current_rows").isNull(), F.col("_k"))
+                        .otherwise(F.col("current_version") + F.col("_k")).cast("int"))
             .withColumn("close_current_at",
                         F.when((F.col("_k") == 1) & F.col("current_rows").isNotNull(), F.col("loaded_at"))))
 

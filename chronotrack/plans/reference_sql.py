@@ -372,6 +372,65 @@ SELECT album_id, count(*) FILTER (WHERE pop_only) AS popularity_only_versions,
 FROM v WHERE later GROUP BY album_id HAVING count(*) FILTER (WHERE pop_only) > 0
 """
 
+DIM_COLUMN_LIST = """track_sk, track_id, track_name, duration_ms, is_explicit, popularity, preview_url, album_id,
+       album_name, album_release_date, album_type, primary_artist_id, primary_artist_name, all_artist_ids,
+       all_artist_names, row_hash, effective_start_timestamp, effective_end_timestamp, is_current_flag,
+       version_number"""
+
+SCD2_MERGE_STAGING = f"""
+WITH l AS ({CLASSIFY_TRACK_CHANGES}), i AS ({LATEST_STAGED_PER_TRACK}), f AS ({FLATTENED}),
+m AS (SELECT coalesce(max(track_sk), 0) AS m FROM track_dim),
+ins AS (
+  {NEW_VERSION_SELECT} CAST(CASE WHEN l.label = 'new' THEN 1 ELSE l.current_version + 1 END AS INTEGER)
+    AS version_number
+  FROM l JOIN i ON i.track_id = l.track_id JOIN f ON f.track_id = i.track_id AND f.raw = i.raw
+    AND f.loaded_at = i.loaded_at AND f.source_file = i.source_file
+  WHERE l.label IN ('new', 'changed')
+  QUALIFY row_number() OVER (PARTITION BY i.track_id) = 1)
+SELECT {DIM_COLUMN_LIST} FROM (
+  SELECT d.* REPLACE (
+           CASE WHEN l.label = 'changed' AND d.is_current_flag THEN l.incoming_loaded_at
+                ELSE d.effective_end_timestamp END AS effective_end_timestamp,
+           CASE WHEN l.label = 'changed' AND d.is_current_flag THEN false ELSE d.is_current_flag END
+             AS is_current_flag)
+  FROM track_dim d LEFT JOIN l ON l.track_id = d.track_id
+  UNION ALL
+  SELECT (SELECT m FROM m) + row_number() OVER (ORDER BY effective_start_timestamp, track_id) AS track_sk,
+         ins.*, NULL::TIMESTAMP AS created_at, NULL::TIMESTAMP AS updated_at
+  FROM ins)
+"""
+
+# Staging applied one load batch at a time in load order, stated as one seeded pass.
+SEQUENTIAL_BATCH_MERGE = f"""
+WITH f AS ({FLATTENED}),
+b AS (SELECT * FROM f QUALIFY row_number() OVER (PARTITION BY track_id, loaded_at
+                                                  ORDER BY raw DESC, source_file DESC) = 1),
+c AS ({CURRENT}),
+live AS (SELECT b.*, c.version_number AS cv, c.row_hash AS ch, c.current_rows
+         FROM b LEFT JOIN c ON c.track_id = b.track_id
+         WHERE c.track_id IS NULL OR b.loaded_at > c.effective_start_timestamp),
+o AS (SELECT *, coalesce(lag(row_hash) OVER (PARTITION BY track_id ORDER BY loaded_at), ch) AS prev FROM live),
+v AS (SELECT *, row_number() OVER (PARTITION BY track_id ORDER BY loaded_at) AS k,
+             lead(loaded_at) OVER (PARTITION BY track_id ORDER BY loaded_at) AS nxt
+      FROM o WHERE prev IS NULL OR prev <> row_hash),
+closes AS (SELECT track_id, loaded_at AS close_at FROM v WHERE k = 1 AND current_rows IS NOT NULL),
+m AS (SELECT coalesce(max(track_sk), 0) AS m FROM track_dim)
+SELECT {DIM_COLUMN_LIST} FROM (
+  SELECT d.* REPLACE (
+           CASE WHEN x.close_at IS NOT NULL AND d.is_current_flag THEN x.close_at
+                ELSE d.effective_end_timestamp END AS effective_end_timestamp,
+           CASE WHEN x.close_at IS NOT NULL AND d.is_current_flag THEN false ELSE d.is_current_flag END
+             AS is_current_flag)
+  FROM track_dim d LEFT JOIN closes x ON x.track_id = d.track_id
+  UNION ALL
+  SELECT (SELECT m FROM m) + row_number() OVER (ORDER BY loaded_at, track_id) AS track_sk, track_id, track_name,
+         duration_ms, is_explicit, popularity, preview_url, album_id, album_name, album_release_date, album_type,
+         primary_artist_id, primary_artist_name, all_artist_ids, all_artist_names, row_hash,
+         loaded_at AS effective_start_timestamp, nxt AS effective_end_timestamp, nxt IS NULL AS is_current_flag,
+         CAST(CASE WHEN current_rows IS NULL THEN k ELSE cv + k END AS INTEGER) AS version_number, NULL::TIMESTAMP, NULL::TIMESTAMP
+  FROM v)
+"""
+
 QUERIES: dict[str, str] = {
     "row_hash": ROW_HASH,
     "latest_staged_per_track": LATEST_STAGED_PER_TRACK,
@@ -406,4 +465,6 @@ QUERIES: dict[str, str] = {
     "open_next_versions": OPEN_NEXT_VERSIONS,
     "artist_current_tracks": ARTIST_CURRENT_TRACKS,
     "album_popularity_reversions": ALBUM_POPULARITY_REVERSIONS,
+    "scd2_merge_staging": SCD2_MERGE_STAGING,
+    "sequential_batch_merge": SEQUENTIAL_BATCH_MERGE,
 }
