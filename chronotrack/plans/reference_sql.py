@@ -140,8 +140,10 @@ SELECT track_id, track_name, duration_ms, is_explicit, popularity, preview_url,
 
 # Release pages: one row per listed album, with its 0-based position.
 LISTED = """
-WITH p AS (SELECT page_id, batch_ts, from_json(json_extract(body, '$.albums.items'), '["json"]') AS items
-           FROM release_pages WHERE json_valid(body) AND json_type(body) = 'OBJECT'),
+WITH p AS (SELECT page_id, batch_ts,
+                  from_json(json_extract(CASE WHEN ok THEN body END, '$.albums.items'), '["json"]') AS items
+           FROM (SELECT *, coalesce(CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' END, false) AS ok
+                 FROM release_pages) WHERE ok),
 e AS (SELECT page_id, batch_ts, unnest(items) AS item, unnest(generate_series(0, len(items) - 1)) AS album_pos
       FROM p WHERE items IS NOT NULL AND len(items) > 0)
 SELECT page_id, batch_ts, CAST(album_pos AS INTEGER) AS album_pos, json_extract_string(item, '$.id') AS album_id,
@@ -162,10 +164,12 @@ FROM ({LISTED}) WHERE album_id IS NOT NULL GROUP BY page_id, album_id HAVING cou
 """
 
 TRACK_PAGES = """
-SELECT capture_id, page_id, album_id, body, from_json(json_extract(body, '$.items'), '["json"]') AS items,
-       TRY_CAST(json_extract_string(body, '$.total') AS INTEGER) AS total,
-       json_extract_string(body, '$.next') AS next
-FROM album_track_pages WHERE json_valid(body) AND json_type(body) = 'OBJECT'
+SELECT capture_id, page_id, album_id, body,
+       from_json(json_extract(CASE WHEN ok THEN body END, '$.items'), '["json"]') AS items,
+       TRY_CAST(json_extract_string(CASE WHEN ok THEN body END, '$.total') AS INTEGER) AS total,
+       json_extract_string(CASE WHEN ok THEN body END, '$.next') AS next
+FROM (SELECT *, coalesce(CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' END, false) AS ok
+      FROM album_track_pages) WHERE ok
 """
 
 ALBUM_TRACK_ITEMS = f"""
@@ -196,8 +200,10 @@ FROM ({TRACK_PAGES}) WHERE next IS NOT NULL OR total > coalesce(len(items), 0)
 """
 
 ALBUM_ENRICHMENT_FIELDS = """
-WITH c AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY page_id, album_id ORDER BY capture_id DESC) AS rn
-                          FROM album_details) WHERE rn = 1 AND json_valid(body) AND json_type(body) = 'OBJECT')
+WITH c AS (SELECT page_id, album_id, CASE WHEN ok THEN body END AS body FROM (
+             SELECT *, coalesce(CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' END, false) AS ok
+             FROM album_details QUALIFY row_number() OVER (PARTITION BY page_id, album_id ORDER BY capture_id DESC) = 1)
+           WHERE ok)
 SELECT page_id, album_id, json_extract_string(body, '$.name') AS name,
        json_extract_string(body, '$.release_date') AS release_date_text,
        json_extract_string(body, '$.album_type') AS album_type,
@@ -431,6 +437,199 @@ SELECT {DIM_COLUMN_LIST} FROM (
   FROM v)
 """
 
+DIMENSION_INVARIANT_VIOLATIONS = """
+WITH r AS (
+  SELECT track_id, version_number, is_current_flag AS flag,
+         effective_end_timestamp IS NOT NULL AND effective_end_timestamp <> lead(effective_start_timestamp) OVER w
+           AS end_mismatch,
+         effective_end_timestamp IS NOT NULL AND effective_end_timestamp <= effective_start_timestamp AS bad_interval,
+         (is_current_flag AND effective_end_timestamp IS NOT NULL)
+           OR (NOT is_current_flag AND effective_end_timestamp IS NULL) AS flag_mismatch,
+         row_hash = lag(row_hash) OVER w AS same_hash
+  FROM track_dim WINDOW w AS (PARTITION BY track_id ORDER BY effective_start_timestamp, version_number, track_sk)),
+t AS (
+  SELECT track_id, count(*) AS versions, count(*) FILTER (WHERE flag) AS cur,
+         NOT (count(*) FILTER (WHERE version_number IS NULL) = 0 AND count(DISTINCT version_number) = count(*)
+              AND min(version_number) = 1 AND max(version_number) = count(*)) AS version_gap,
+         coalesce(bool_or(end_mismatch), false) AS end_mismatch, coalesce(bool_or(bad_interval), false) AS bad_interval,
+         coalesce(bool_or(flag_mismatch), false) AS flag_mismatch,
+         coalesce(bool_or(same_hash), false) AS same_hash_adjacent
+  FROM r GROUP BY track_id)
+SELECT track_id, versions, cur > 1 AS multiple_current, cur = 0 AS no_current, coalesce(version_gap, true) AS version_gap,
+       end_mismatch, bad_interval, flag_mismatch, same_hash_adjacent
+FROM t WHERE cur <> 1 OR coalesce(version_gap, true) OR end_mismatch OR bad_interval OR flag_mismatch
+   OR same_hash_adjacent
+"""
+
+REPAIR_DUPLICATE_CURRENT_ROWS = """
+WITH s AS (SELECT track_id, arg_max(track_sk, (version_number, track_sk)) AS s_sk,
+                  arg_max(version_number, (version_number, track_sk)) AS s_v,
+                  arg_max(row_hash, (version_number, track_sk)) AS s_h,
+                  arg_max(effective_start_timestamp, (version_number, track_sk)) AS s_start
+           FROM track_dim WHERE is_current_flag GROUP BY track_id)
+SELECT d.track_sk, d.track_id, d.row_hash, d.version_number, d.effective_start_timestamp,
+       CASE WHEN d.is_current_flag AND d.track_sk <> s.s_sk THEN s.s_start ELSE d.effective_end_timestamp END
+         AS effective_end_timestamp,
+       CASE WHEN d.is_current_flag AND d.track_sk <> s.s_sk THEN false ELSE d.is_current_flag END AS is_current_flag
+FROM track_dim d LEFT JOIN s ON s.track_id = d.track_id
+WHERE NOT (d.is_current_flag AND d.track_sk <> s.s_sk AND d.row_hash IS NOT DISTINCT FROM s.s_h
+           AND d.version_number IS NOT DISTINCT FROM s.s_v)
+"""
+
+UNHASHED_ATTRIBUTE_DRIFT = f"""
+WITH l AS ({CLASSIFY_TRACK_CHANGES}), i AS ({LATEST_STAGED_PER_TRACK}), f AS ({FLATTENED}),
+x AS (SELECT l.track_id, l.current_sk,
+             f.album_name IS DISTINCT FROM d.album_name AS album_name,
+             f.album_release_date IS DISTINCT FROM d.album_release_date AS album_release_date,
+             f.album_type IS DISTINCT FROM d.album_type AS album_type,
+             f.primary_artist_name IS DISTINCT FROM d.primary_artist_name AS primary_artist_name,
+             f.all_artist_ids IS DISTINCT FROM d.all_artist_ids AS all_artist_ids,
+             f.all_artist_names IS DISTINCT FROM d.all_artist_names AS all_artist_names
+      FROM l JOIN i ON i.track_id = l.track_id
+      JOIN f ON f.track_id = i.track_id AND f.raw = i.raw AND f.loaded_at = i.loaded_at
+        AND f.source_file = i.source_file
+      JOIN track_dim d ON d.track_sk = l.current_sk
+      WHERE l.label = 'unchanged'
+      QUALIFY row_number() OVER (PARTITION BY l.track_id) = 1)
+SELECT * FROM x WHERE album_name OR album_release_date OR album_type OR primary_artist_name OR all_artist_ids
+   OR all_artist_names
+"""
+
+SAME_TIME_CONFLICTS = f"""
+WITH f AS ({FLATTENED}),
+t AS (SELECT * FROM f QUALIFY loaded_at = max(loaded_at) OVER (PARTITION BY track_id))
+SELECT track_id, loaded_at, count(DISTINCT raw) AS documents, count(DISTINCT row_hash) AS hashes,
+       arg_max(row_hash, raw) AS chosen_hash
+FROM t GROUP BY track_id, loaded_at HAVING count(DISTINCT row_hash) >= 2
+"""
+
+RELEASE_DATE_FORMS = r"""
+WITH p AS (SELECT DISTINCT json_extract_string(raw, '$.album.id') AS album_id,
+                  json_extract_string(raw, '$.album.release_date') AS t
+           FROM track_staging WHERE json_extract_string(raw, '$.album.id') IS NOT NULL),
+f AS (SELECT album_id,
+             CASE WHEN t IS NULL THEN 'null' WHEN t = '0000' THEN 'zero'
+                  WHEN regexp_full_match(t, '\d{4}-\d{2}-\d{2}') THEN 'day'
+                  WHEN regexp_full_match(t, '\d{4}-\d{2}') THEN 'month'
+                  WHEN regexp_full_match(t, '\d{4}') THEN 'year' ELSE 'other' END AS form,
+             CASE WHEN t = '0000' OR substr(t, 1, 4) = '0000' THEN NULL
+                  WHEN regexp_full_match(t, '\d{4}-\d{2}-\d{2}') THEN TRY_CAST(t AS DATE)
+                  WHEN regexp_full_match(t, '\d{4}-\d{2}') THEN TRY_CAST(t || '-01' AS DATE)
+                  WHEN regexp_full_match(t, '\d{4}') THEN TRY_CAST(t || '-01-01' AS DATE) END AS d
+      FROM p)
+SELECT form, count(DISTINCT album_id) AS albums, min(d) AS example_date FROM f GROUP BY form
+"""
+
+STAGED_LENGTH_VIOLATIONS = f"""
+WITH f AS ({FLATTENED}),
+u AS (UNPIVOT (SELECT track_id, track_id AS c_track_id, track_name, album_name, primary_artist_name, preview_url,
+                      album_type, album_id, primary_artist_id FROM f)
+      ON c_track_id, track_name, album_name, primary_artist_name, preview_url, album_type, album_id,
+         primary_artist_id INTO NAME column_name VALUE v),
+n AS (SELECT track_id, CASE WHEN column_name = 'c_track_id' THEN 'track_id' ELSE column_name END AS column_name,
+             length(v) AS len FROM u)
+SELECT track_id, column_name, CAST(max(len) AS INTEGER) AS max_length, count(*) AS rows FROM n
+WHERE len > CASE column_name WHEN 'track_id' THEN 32 WHEN 'album_id' THEN 32 WHEN 'primary_artist_id' THEN 32
+                             WHEN 'album_type' THEN 50 WHEN 'preview_url' THEN 1024 ELSE 255 END
+GROUP BY track_id, column_name
+"""
+
+LATE_LOADED_FILES = f"""
+WITH f AS (SELECT source_file, max(loaded_at) AS loaded_at, any_value({STAGE_STAMP}) AS file_stamp
+           FROM track_staging GROUP BY source_file),
+s AS (SELECT * FROM f WHERE file_stamp IS NOT NULL),
+o AS (SELECT a.source_file, count(b.source_file) AS overtaken_by
+      FROM s a LEFT JOIN s b ON b.file_stamp > a.file_stamp AND b.loaded_at < a.loaded_at GROUP BY a.source_file)
+SELECT s.source_file, file_stamp, loaded_at,
+       CAST(floor(date_diff('microsecond', file_stamp, loaded_at) / 3600e6) AS BIGINT) AS delay_hours,
+       overtaken_by
+FROM s JOIN o ON o.source_file = s.source_file
+WHERE date_diff('microsecond', file_stamp, loaded_at) > 24 * 3600e6 OR overtaken_by > 0
+"""
+
+# Captured responses chosen per (run, album): the greatest capture id, and whether it is one JSON object.
+CHOSEN_CAPTURES = """
+SELECT page_id, album_id, body, coalesce(CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' END, false) AS ok
+FROM {table} QUALIFY row_number() OVER (PARTITION BY page_id, album_id ORDER BY capture_id DESC) = 1
+"""
+
+ALBUM_LOOKUP_FAILURES = f"""
+WITH fetched AS (SELECT DISTINCT page_id, album_id FROM ({FIRST_ALBUMS_PER_RUN})),
+d AS ({CHOSEN_CAPTURES.format(table="album_details")}),
+t AS ({CHOSEN_CAPTURES.format(table="album_track_pages")}),
+r AS (SELECT f.page_id, f.album_id,
+             CASE WHEN d.page_id IS NULL THEN 'missing_detail' WHEN t.page_id IS NULL THEN 'missing_tracks'
+                  WHEN NOT d.ok OR NOT t.ok THEN 'bad_body' END AS reason
+      FROM fetched f LEFT JOIN d ON d.page_id = f.page_id AND d.album_id = f.album_id
+      LEFT JOIN t ON t.page_id = f.page_id AND t.album_id = f.album_id)
+SELECT * FROM r WHERE reason IS NOT NULL
+"""
+
+ENRICH_RUN_TRACKS = f"""
+WITH listed AS ({FIRST_ALBUMS_PER_RUN}),
+failed AS (SELECT DISTINCT page_id FROM ({ALBUM_LOOKUP_FAILURES})),
+d AS ({CHOSEN_CAPTURES.format(table="album_details")}),
+t AS ({CHOSEN_CAPTURES.format(table="album_track_pages")}),
+j AS (SELECT l.page_id, l.album_pos, CASE WHEN d.ok THEN d.body END AS detail,
+             CASE WHEN t.ok THEN from_json(json_extract(t.body, '$.items'), '["json"]') END AS items
+      FROM listed l JOIN d ON d.page_id = l.page_id AND d.album_id = l.album_id
+      JOIN t ON t.page_id = l.page_id AND t.album_id = l.album_id
+      WHERE l.page_id NOT IN (SELECT page_id FROM failed)),
+e AS (SELECT page_id, album_pos, detail, unnest(items) AS item, unnest(generate_series(0, len(items) - 1)) AS track_pos
+      FROM j WHERE items IS NOT NULL AND len(items) > 0)
+SELECT page_id, album_pos, CAST(track_pos AS INTEGER) AS track_pos, json_extract_string(item, '$.id') AS track_id,
+       json_extract_string(item, '$.name') AS track_name,
+       TRY_CAST(json_extract_string(item, '$.duration_ms') AS INTEGER) AS duration_ms,
+       TRY_CAST(json_extract_string(item, '$.explicit') AS BOOLEAN) AS is_explicit,
+       json_extract_string(item, '$.preview_url') AS preview_url,
+       json_extract_string(detail, '$.id') AS album_id, json_extract_string(detail, '$.name') AS album_name,
+       json_extract_string(detail, '$.release_date') AS album_release_date_text,
+       json_extract_string(detail, '$.album_type') AS album_type,
+       CASE WHEN json_type(detail, '$.popularity') IS NULL THEN 0
+            WHEN json_type(detail, '$.popularity') = 'NULL' THEN NULL
+            ELSE TRY_CAST(json_extract_string(detail, '$.popularity') AS INTEGER) END AS popularity
+FROM e
+"""
+
+RUN_REPORT = f"""
+WITH failed AS (SELECT DISTINCT page_id FROM ({ALBUM_LOOKUP_FAILURES})),
+tracks AS (SELECT page_id, count(*) AS n FROM ({ENRICH_RUN_TRACKS}) GROUP BY page_id),
+p AS (SELECT page_id, batch_ts,
+             CAST(least(coalesce(CASE WHEN coalesce(CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' END, false)
+                                      THEN json_array_length(body, '$.albums.items') END, 0), 5) AS INTEGER)
+               AS albums_found
+      FROM release_pages)
+SELECT p.page_id, p.batch_ts, albums_found,
+       CASE WHEN f.page_id IS NOT NULL THEN 0 ELSE coalesce(t.n, 0) END AS tracks_fetched,
+       CASE WHEN f.page_id IS NOT NULL THEN 'failed' WHEN coalesce(t.n, 0) = 0 THEN 'empty' ELSE 'landed' END
+         AS status
+FROM p LEFT JOIN failed f ON f.page_id = p.page_id LEFT JOIN tracks t ON t.page_id = p.page_id
+"""
+
+POPULARITY_HISTORY = f"""
+WITH v AS ({BACKFILL_DIMENSION_HISTORY})
+SELECT track_id, version_number, popularity, effective_start_timestamp AS valid_from,
+       effective_end_timestamp AS valid_to, is_current_flag AS is_current,
+       lag(popularity) OVER (PARTITION BY track_id ORDER BY version_number) AS previous_popularity,
+       arg_max_null(popularity, version_number) OVER (PARTITION BY track_id) AS current_popularity
+FROM v
+"""
+
+ASSIGN_SURROGATE_KEYS = f"""
+SELECT track_id, version_number, effective_start_timestamp, track_sk FROM ({SCD2_MERGE_STAGING})
+WHERE track_sk > (SELECT coalesce(max(track_sk), 0) FROM track_dim)
+"""
+
+DIMENSION_VS_BACKFILL_DIFF = f"""
+WITH b AS ({CURRENT}),
+a AS (SELECT * FROM ({SCD2_MERGE_STAGING}) WHERE is_current_flag
+      QUALIFY row_number() OVER (PARTITION BY track_id ORDER BY version_number DESC, track_sk DESC) = 1)
+SELECT coalesce(b.track_id, a.track_id) AS track_id, b.row_hash AS hash_before, a.row_hash AS hash_after,
+       b.version_number AS version_before, a.version_number AS version_after
+FROM b FULL OUTER JOIN a ON a.track_id = b.track_id
+WHERE b.row_hash IS DISTINCT FROM a.row_hash OR b.version_number IS DISTINCT FROM a.version_number
+"""
+
 QUERIES: dict[str, str] = {
     "row_hash": ROW_HASH,
     "latest_staged_per_track": LATEST_STAGED_PER_TRACK,
@@ -467,4 +666,17 @@ QUERIES: dict[str, str] = {
     "album_popularity_reversions": ALBUM_POPULARITY_REVERSIONS,
     "scd2_merge_staging": SCD2_MERGE_STAGING,
     "sequential_batch_merge": SEQUENTIAL_BATCH_MERGE,
+    "dimension_invariant_violations": DIMENSION_INVARIANT_VIOLATIONS,
+    "repair_duplicate_current_rows": REPAIR_DUPLICATE_CURRENT_ROWS,
+    "unhashed_attribute_drift": UNHASHED_ATTRIBUTE_DRIFT,
+    "same_time_conflicts": SAME_TIME_CONFLICTS,
+    "release_date_forms": RELEASE_DATE_FORMS,
+    "staged_length_violations": STAGED_LENGTH_VIOLATIONS,
+    "late_loaded_files": LATE_LOADED_FILES,
+    "album_lookup_failures": ALBUM_LOOKUP_FAILURES,
+    "enrich_run_tracks": ENRICH_RUN_TRACKS,
+    "run_report": RUN_REPORT,
+    "popularity_history": POPULARITY_HISTORY,
+    "assign_surrogate_keys": ASSIGN_SURROGATE_KEYS,
+    "dimension_vs_backfill_diff": DIMENSION_VS_BACKFILL_DIFF,
 }
