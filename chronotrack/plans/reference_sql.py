@@ -630,6 +630,28 @@ FROM b FULL OUTER JOIN a ON a.track_id = b.track_id
 WHERE b.row_hash IS DISTINCT FROM a.row_hash OR b.version_number IS DISTINCT FROM a.version_number
 """
 
+OUT_OF_ORDER_LANDING = f"""
+SELECT file_path, batch_ts, (SELECT max(loaded_at) FROM track_staging) AS staged_max, lines
+FROM ({FILE_STAMP_TIMES})
+WHERE batch_ts IS NULL OR batch_ts <= (SELECT max(loaded_at) FROM track_staging)
+"""
+
+STREAM_DAILY_LOAD_COUNTS = f"""
+WITH f AS ({FLATTENED}),
+r AS (SELECT CAST(loaded_at AS DATE) AS day, count(*) AS rows FROM track_staging GROUP BY 1),
+k AS (SELECT CAST(loaded_at AS DATE) AS day, count(DISTINCT track_id) AS tracks,
+             count(DISTINCT (track_id, row_hash)) AS distinct_hashes FROM f GROUP BY 1)
+SELECT r.day, r.rows, coalesce(k.tracks, 0) AS tracks, coalesce(k.distinct_hashes, 0) AS distinct_hashes
+FROM r LEFT JOIN k ON k.day = r.day
+"""
+
+LAND_RUN_FILES = f"""
+SELECT 'raw/tracks/tracks_' || strftime(p.batch_ts, '%Y%m%d_%H%M%S') || '.jsonl' AS file_path, t.page_id,
+       count(*) AS lines
+FROM ({ENRICH_RUN_TRACKS}) t JOIN release_pages p ON p.page_id = t.page_id
+GROUP BY t.page_id, p.batch_ts
+"""
+
 QUERIES: dict[str, str] = {
     "row_hash": ROW_HASH,
     "latest_staged_per_track": LATEST_STAGED_PER_TRACK,
@@ -679,4 +701,9 @@ QUERIES: dict[str, str] = {
     "popularity_history": POPULARITY_HISTORY,
     "assign_surrogate_keys": ASSIGN_SURROGATE_KEYS,
     "dimension_vs_backfill_diff": DIMENSION_VS_BACKFILL_DIFF,
+    "out_of_order_landing": OUT_OF_ORDER_LANDING,
+    "land_run_files": LAND_RUN_FILES,
+    "stream_latest_per_track": LATEST_STAGED_PER_TRACK,
+    "stream_run_counts": RUN_REPORT,
+    "stream_daily_load_counts": STREAM_DAILY_LOAD_COUNTS,
 }
