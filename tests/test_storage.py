@@ -80,3 +80,16 @@ def test_dominance_count_matches_brute_force(spark):
     got = {r.k: r.dominated_by for r in dominance_count(df, "k", "x", "y").collect()}
     want = {k: sum(1 for _, x2, y2 in pts if x2 > x and y2 < y) for k, x, y in pts}
     assert got == want
+
+
+def test_a_merge_rewrites_only_the_buckets_it_touches(spark, workdir):
+    many = {f"k{i}": 1 for i in range(200)}
+    store = DimensionStore(spark, f"{workdir}/dim", buckets=16)
+    store.write_merge(scd2.merge_staging(store.read(), docs(spark, 0, many)))
+    store.write_merge(scd2.merge_staging(store.read(), docs(spark, 1, {"k7": 2})))
+    second = store.latest()
+    written = [n for n in os.listdir(f"{workdir}/dim/gen={second:08d}/is_current_flag=true") if n.startswith("bucket=")]
+    assert len(written) == 1
+    dim = store.read()
+    assert dim.count() == 201 and dim.where("is_current_flag").count() == 200
+    assert state(dim.where("track_id = 'k7'")) == [("k7", 1, 1, False), ("k7", 2, 2, True)]
