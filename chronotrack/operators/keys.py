@@ -11,6 +11,7 @@ is exchanged for the offsets.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,10 +26,14 @@ def assign_keys(rows: DataFrame, order_by: list[str], start_after: Column | int,
     spark = rows.sparkSession
     checkpoint_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (rows.repartitionByRange(n, *order_by)
+    # Range partitioning samples its input in one job and shuffles it in another;
+    # keeping the input spares computing it twice.
+    source = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    ranged = (source.repartitionByRange(n, *order_by)
               .sortWithinPartitions(*order_by)
               .withColumn("_mid", F.monotonically_increasing_id())
               .checkpoint(eager=True))
+    source.unpersist()
     ranged = (ranged.withColumn("_part", F.shiftright("_mid", _LOW_BITS))
               .withColumn("_pos", F.col("_mid").bitwiseAND(F.lit((1 << _LOW_BITS) - 1))))
     counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
