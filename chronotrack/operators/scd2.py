@@ -128,8 +128,14 @@ def open_versions(dim: DataFrame, changes: DataFrame) -> DataFrame:
                         F.when((F.col("_k") == 1) & F.col("current_rows").isNotNull(), F.col("loaded_at"))))
 
 
-def apply_changes(dim: DataFrame, changes: DataFrame, run_ts: dt.datetime | None = None) -> MergeResult:
-    """Apply incoming batches (one row per track and loaded_at) to the dimension."""
+def apply_changes(dim: DataFrame, changes: DataFrame, run_ts: dt.datetime | None = None,
+                  start_after: int | None = None) -> MergeResult:
+    """Apply incoming batches (one row per track and loaded_at) to the dimension.
+
+    ``dim`` needs only the current rows of the tracks in ``changes`` (plus any
+    history to pass through); new surrogate keys continue after ``start_after``,
+    by default the greatest key in ``dim``.
+    """
     run_ts = run_ts or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     stamp = ntz_literal(run_ts)
     dim = conform(dim)
@@ -141,7 +147,8 @@ def apply_changes(dim: DataFrame, changes: DataFrame, run_ts: dt.datetime | None
         F.col("effective_end_timestamp").isNull().alias("is_current_flag"),
         "version_number",
         stamp.alias("created_at"), stamp.alias("updated_at"), "close_current_at")
-    max_sk = dim.agg(F.coalesce(F.max("track_sk"), F.lit(0)).alias("m")).scalar()
+    max_sk = start_after if start_after is not None else \
+        dim.agg(F.coalesce(F.max("track_sk"), F.lit(0)).alias("m")).scalar()
     # Keys are assigned over a checkpoint, so the opening rows are computed once;
     # the closing times below are read back from it.
     keyed = assign_keys(new_rows, ["effective_start_timestamp", "track_id"], max_sk)

@@ -35,23 +35,16 @@ def merge_staging_job(dim_store: DimensionStore, staging_store: StagingStore,
                       run_ts: dt.datetime | None = None, info: dict | None = None) -> dict:
     """Merge everything in staging into the dimension, then empty staging.
 
-    Steps: read both, label and apply, commit one new generation (atomic), and
-    only then mark staging consumed. Returns the label counts. A rerun after a
-    stop between the commit and the reset applies the same staging again, which
-    changes nothing (every track is then unchanged or stale).
+    Steps: collapse staging to the latest document per track, apply it to the
+    current rows of the buckets those tracks live in, commit one new generation
+    (atomic), and only then mark staging consumed. Returns the label counts. A
+    rerun after a stop between the commit and the reset applies the same staging
+    again, which changes nothing (every track is then unchanged or stale).
     """
     run_ts = run_ts or _now()
-    dim = dim_store.read()
-    staging = staging_store.read()
-    # One row per track, written once: labelling and applying both read it, so
-    # staging is scanned and aggregated a single time.
-    incoming = scd2.incoming_latest(staging).checkpoint()
-    counts = {r.label: r.n for r in scd2.classify(dim, incoming).groupBy("label")
-              .agg(F.count(F.lit(1)).alias("n")).collect()}
-    report = {label: int(counts.get(label, 0)) for label in scd2.LABELS}
-    if report["new"] or report["changed"]:
-        result = scd2.apply_changes(dim, incoming.select(*scd2.CHANGE_COLUMNS), run_ts)
-        dim_store.write_merge(result, info={"run_ts": run_ts.isoformat(), "counts": report, **(info or {})})
+    incoming = scd2.incoming_latest(staging_store.read())
+    report = dim_store.merge(incoming.select(*scd2.CHANGE_COLUMNS), run_ts,
+                             info={"run_ts": run_ts.isoformat(), **(info or {})})
     staging_store.reset()
     return report
 

@@ -103,8 +103,8 @@ def run_incremental_ingest(lines: DataFrame, dim_store: DimensionStore, rejects:
                 rejects.write(batch_id, landing.rejected_files(batch))
             rejected = rejects.read().where(F.col("batch_id") == batch_id)
             staged = landing.staged_rows(landing.load_accepted(batch, rejected))
-            result = scd2.replay_batches(dim_store.read(), staged)
-            dim_store.write_merge(result, info={"batch_id": batch_id})
+            dim_store.merge(scd2.incoming_batches(staged).select(*scd2.CHANGE_COLUMNS),
+                            dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), info={"batch_id": batch_id})
         finally:
             batch.unpersist()
     return _run(lines.writeStream.foreachBatch(apply), checkpoint)
