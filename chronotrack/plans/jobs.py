@@ -82,11 +82,13 @@ def load_landed_job(lines: DataFrame, staging_store: StagingStore, rejects_dir:
 
     Writes the rejected files (with their bad line numbers) first, then appends
     the accepted files' rows as one committed staging part. Returns the loaded
-    rows with line numbers and keys.
+    rows with line numbers and keys. A finished rejects report from an earlier,
+    interrupted attempt is reused rather than written again.
     """
     run_ts = run_ts or _now()
     spark = lines.sparkSession
-    landing.rejected_files(lines).write.mode("errorifexists").parquet(rejects_dir)
+    if not FileSystem(spark, rejects_dir).exists(f"{rejects_dir}/_SUCCESS"):
+        landing.rejected_files(lines).write.mode("errorifexists").parquet(rejects_dir)
     rejected = spark.read.parquet(rejects_dir)
     loaded = landing.load_accepted(lines, rejected)
     part = staging_store.append(
