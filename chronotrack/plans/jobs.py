@@ -88,7 +88,8 @@ def load_landed_job(lines: DataFrame, staging_store: StagingStore, rejects_dir:
     run_ts = run_ts or _now()
     spark = lines.sparkSession
     if not FileSystem(spark, rejects_dir).exists(f"{rejects_dir}/_SUCCESS"):
-        landing.rejected_files(lines).write.mode("errorifexists").parquet(rejects_dir)
+        # An unfinished report here is this job's own output from a stopped attempt.
+        landing.rejected_files(lines).write.mode("overwrite").parquet(rejects_dir)
     rejected = spark.read.parquet(rejects_dir)
     loaded = landing.load_accepted(lines, rejected)
     part = staging_store.append(
