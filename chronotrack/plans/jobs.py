@@ -184,14 +184,13 @@ def daily_run(spark: SparkSession, run: dict, landing_root: str, dim_store: Dime
     return {**run, "merged": True, "counts": report}
 
 
-def daily_catalog_run(spark: SparkSession, tables_dir: str, limit: int = ALBUM_LIMIT) -> DataFrame:
+def run_catalog(spark: SparkSession, t: Tables, work: str, limit: int = ALBUM_LIMIT) -> DimensionStore:
     """Every captured run in batch_ts order, each landed, loaded and merged in turn.
 
     All runs' files are landed by one job (existing files are kept); then each
-    run is loaded and merged on its own, one committed generation per run.
+    run is loaded and merged on its own, one committed generation per run. Run
+    again on the same ``work`` folder, it skips what is already done.
     """
-    t = Tables(spark, tables_dir)
-    work = scratch_dir(spark, "daily")
     landing_root = f"{work}/landing"
     dim_store = DimensionStore(spark, f"{work}/track_dim", seed=t.track_dim)
     staging_store = StagingStore(spark, f"{work}/track_staging")
@@ -201,8 +200,16 @@ def daily_catalog_run(spark: SparkSession, tables_dir: str, limit: int = ALBUM_L
     # One row per run: the schedule is metadata and drives the loop.
     runs = [r.asDict() for r in report.orderBy("batch_ts", "page_id").collect()]
     outcomes = [daily_run(spark, r, landing_root, dim_store, staging_store, f"{work}/rejected") for r in runs]
-    FileSystem(spark, work).write_text(f"{work}/run_report.json", json.dumps(outcomes, default=str))
-    return dim_store.read()
+    fs = FileSystem(spark, work)
+    name = f"{work}/run_report-{len(dim_store.committed()):08d}.json"
+    if not fs.exists(name):
+        fs.write_text(name, json.dumps(outcomes, default=str))
+    return dim_store
+
+
+def daily_catalog_run(spark: SparkSession, tables_dir: str, limit: int = ALBUM_LIMIT) -> DataFrame:
+    """The whole daily job over every captured run; returns the final dimension."""
+    return run_catalog(spark, Tables(spark, tables_dir), scratch_dir(spark, "daily"), limit).read()
 
 
 def popularity_history(spark: SparkSession, tables_dir: str) -> DataFrame:
