@@ -93,3 +93,13 @@ def test_a_merge_rewrites_only_the_buckets_it_touches(spark, workdir):
     dim = store.read()
     assert dim.count() == 201 and dim.where("is_current_flag").count() == 200
     assert state(dim.where("track_id = 'k7'")) == [("k7", 1, 1, False), ("k7", 2, 2, True)]
+
+
+def test_compaction_keeps_the_dimension(spark, workdir):
+    store = DimensionStore(spark, f"{workdir}/dim", buckets=4)
+    for day, pops in enumerate([{"a": 1, "b": 1}, {"a": 2}, {"b": 3}]):
+        store.write_merge(scd2.merge_staging(store.read(), docs(spark, day, pops)))
+    before = sorted(tuple(r) for r in store.read().drop("created_at", "updated_at").collect())
+    n = store.compact()
+    assert store.meta(n)["base"] == n and store.meta(n)["max_sk"] == 4
+    assert sorted(tuple(r) for r in store.read().drop("created_at", "updated_at").collect()) == before
