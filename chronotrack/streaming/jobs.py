@@ -171,18 +171,24 @@ def run_daily_load_counts(staging: DataFrame, facts: BatchSink, closed: BatchSin
         if not facts.done(batch_id):
             keyed = with_row_hash(batch).select(F.to_date("loaded_at").alias("day"),
                                                 key_text(F.col("raw")).alias("track_id"), "row_hash")
-            facts.write(batch_id, keyed.groupBy("day", "track_id", "row_hash").agg(
-                F.count(F.lit(1)).alias("rows")))
+            per_day = keyed.groupBy("day", "track_id", "row_hash").agg(F.count(F.lit(1)).alias("rows"))
+            # The days a batch holds are few; they go into its commit marker.
+            days = sorted(str(r.day) for r in batch.select(F.to_date("loaded_at").alias("day")).distinct().collect()
+                          if r.day is not None)
+            facts.write(batch_id, per_day, info={"days": days})
         if closed.done(batch_id):
             return
-        seen = facts.read()
-        horizon = seen.agg(F.max("day").alias("d")).first()["d"]
-        if horizon is None:
+        seen = sorted({d for i in facts.committed() for d in facts.info(i).get("days", [])})
+        if not seen:
             return
-        cutoff = horizon - lateness
-        already = closed.read().select("day")
-        ready = daily_counts(seen).where(F.col("day") < F.lit(cutoff)).join(already, "day", "left_anti")
-        closed.write(batch_id, ready)
+        cutoff = dt.date.fromisoformat(seen[-1]) - lateness
+        done = {d for i in closed.committed() for d in closed.info(i).get("days", [])}
+        ready = [d for d in seen if dt.date.fromisoformat(d) < cutoff and d not in done]
+        if ready:
+            # Facts are laid out by day, so only the closing days are read.
+            wanted = [dt.date.fromisoformat(d) for d in ready]
+            closed.write(batch_id, daily_counts(facts.read().where(F.col("day").isin(wanted))),
+                         info={"days": ready})
     return _run(staging.writeStream.foreachBatch(add), checkpoint)
 
 
