@@ -78,7 +78,7 @@ def run_staging_append(lines: DataFrame, staged: BatchSink, rejects: BatchSink,
         try:
             if not rejects.done(batch_id):
                 rejects.write(batch_id, landing.rejected_files(batch))
-            rejected = rejects.read().where(F.col("batch_id") == batch_id)
+            rejected = rejects.read_batch(batch_id)
             staged.write(batch_id, landing.load_accepted(batch, rejected))
         finally:
             batch.unpersist()
@@ -101,7 +101,7 @@ def run_incremental_ingest(lines: DataFrame, dim_store: DimensionStore, rejects:
         try:
             if not rejects.done(batch_id):
                 rejects.write(batch_id, landing.rejected_files(batch))
-            rejected = rejects.read().where(F.col("batch_id") == batch_id)
+            rejected = rejects.read_batch(batch_id)
             staged = landing.staged_rows(landing.load_accepted(batch, rejected))
             dim_store.merge(scd2.incoming_batches(staged).select(*scd2.CHANGE_COLUMNS),
                             dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), info={"batch_id": batch_id})
