@@ -1,4 +1,7 @@
-"""Generations of the dimension store, staging resets, landing files and surrogate keys."""
+"""Generations of the dimension store, staging resets, landing files and surrogate keys.
+
+The track documents and landed lines here are made up for the tests.
+"""
 
 import datetime as dt
 import json
