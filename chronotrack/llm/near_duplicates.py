@@ -134,9 +134,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     sketches = stored(texts.mapInArrow(_sketch, "id long, n_shingles long, set_a long, set_b long, bands array<long>"),
                       "sketches")
-    classes = (sketches.where("n_shingles > 0").groupBy("n_shingles", "set_a", "set_b")
-               .agg(F.min("id").alias("class")))
-    members = stored(sketches.join(classes, ["n_shingles", "set_a", "set_b"], "left")
+    same = ["n_shingles", "set_a", "set_b"]
+    copies = narrow(stored(sketches.where("n_shingles > 0").groupBy(*same)
+                           .agg(F.min("id").alias("class"), F.count("*").alias("n")).where("n > 1").drop("n"), "copies"))
+    members = stored(sketches.join(copies, same, "left")
+                     .withColumn("class", F.when(F.col("n_shingles") > 0, F.coalesce("class", "id")))
                      .select("id", "n_shingles", "class", F.when(F.expr("id = class"), F.col("bands")).alias("bands")),
                      "members")
 
