@@ -21,3 +21,10 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
 def narrow(df: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
     """Hint that a stored table of narrow rows be broadcast, if it is small enough."""
     return F.broadcast(df) if df.count() <= limit else df
+
+
+def unused_name(df: DataFrame, name: str) -> str:
+    """A column name that the table doesn't have yet."""
+    while name.lower() in {c.lower() for c in df.columns}:
+        name += "_"
+    return name

@@ -2,6 +2,9 @@
 
 Each stage takes what the one before it wrote and returns a table; all but the last return
 the columns of ``documents``. ``run`` writes every stage's result to the session's shared folder.
+
+A document without an id cannot be followed through the stages and leaves with the first one;
+rows that repeat an id are one document from the second stage on.
 """
 
 from __future__ import annotations
@@ -13,7 +16,7 @@ from chronotrack.llm.languages import fit_languages, held_out, label_languages
 from chronotrack.llm.mixing import mix_sources
 from chronotrack.llm.near_duplicates import near_duplicates
 from chronotrack.llm.packing import pack_documents
-from chronotrack.llm.tables import stored
+from chronotrack.llm.tables import stored, unused_name
 from chronotrack.llm.tokens import vocabulary
 from chronotrack.session import load_table
 
@@ -21,25 +24,28 @@ from chronotrack.session import load_table
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents without any letter, which have no language; label the rest."""
     found = label_languages(docs, fit_languages(docs.where(~held_out())))
-    labels = found.where("lang_pred <> 'und'").select("doc_id", "lang_pred")
-    return docs.join(labels, "doc_id").withColumn("lang", F.col("lang_pred")).select(docs.columns)
+    label = unused_name(docs, "label")
+    labels = found.where("lang_pred <> 'und'").groupBy("doc_id").agg(F.min("lang_pred").alias(label))
+    return docs.join(labels, "doc_id").withColumn("lang", F.col(label)).select(docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near-duplicates."""
-    return docs.join(near_duplicates(docs).where("kept").select("doc_id"), "doc_id", "left_semi")
+    kept = near_duplicates(docs).where("kept").select("doc_id")
+    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents of which at least one word in twenty lies in a benchmark passage."""
     found = benchmark_overlap(docs, load_table(spark, tables_dir, "benchmark"))
-    return docs.join(found.where("contaminated").select("doc_id"), "doc_id", "left_anti")
+    return docs.join(found.where("contaminated").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Take every document as often as the source weights ask for; repeats are repeated rows."""
-    copies = mix_sources(docs, [1, 2, 3]).where("copies > 0").select("doc_id", "copies")
-    return (docs.join(copies, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+    times = unused_name(docs, "times")
+    copies = (mix_sources(docs, [1, 2, 3]).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias(times)))
+    return (docs.join(copies, "doc_id").withColumn(times, F.explode(F.sequence(F.lit(1), times)))
             .select(docs.columns))
 
 
