@@ -3,7 +3,9 @@
 A text is accepted as a document only when it is exactly one JSON object: no
 trailing text, no second object, no bare value or array, no key repeated inside
 an object. ``try_parse_json`` alone accepts ``{"a":1} junk``, so the text is
-parsed wrapped in brackets and must yield an array holding one object.
+parsed wrapped in brackets and must yield an array holding one object. A text that
+closes that bracket itself, as ``{"a":1}] junk`` does, can't also parse as the value
+of an object's key, so it must do that too.
 """
 
 from __future__ import annotations
@@ -28,7 +30,8 @@ def single_object_or_null(wrapped: Column) -> Column:
 
 def parse_document(text: Column) -> Column:
     """Variant of a text that is exactly one JSON object, else NULL."""
-    return single_object_or_null(parse_single_object(text))
+    as_value = F.try_parse_json(F.concat(F.lit('{"d":'), text, F.lit("}")))
+    return F.when(as_value.isNotNull(), single_object_or_null(parse_single_object(text)))
 
 
 def doc_field(doc: Column, path: str, type_name: str) -> Column:

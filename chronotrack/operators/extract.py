@@ -10,7 +10,7 @@ the one the job saw.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chronotrack.functions.json import doc_field, json_state, parse_document
@@ -141,22 +141,33 @@ def invalid_bodies(pages: DataFrame, details: DataFrame, track_pages: DataFrame)
             .unionByName(bad(track_pages, "album_track_pages", F.col("capture_id"), F.col("album_id"))))
 
 
-def fetched_albums(pages: DataFrame, limit: int = ALBUM_LIMIT) -> DataFrame:
-    """Distinct album ids among the first ``limit`` listings of each run."""
-    return listed_albums(pages, limit).select("page_id", "album_id").distinct()
+def fetched_responses(pages: DataFrame, details: DataFrame, track_pages: DataFrame,
+                      limit: int = ALBUM_LIMIT) -> DataFrame:
+    """The first ``limit`` listed albums of each run with the responses the job saw for them.
+
+    One row per listing, repeats included: ``_detail`` and ``_tracks`` are the parsed responses, and
+    ``reason`` says why the job could not use them (null if it could). Captures of
+    albums that no run fetched are dropped before any body is grouped or parsed.
+    """
+    listed = listed_albums(pages, limit).select("page_id", "batch_ts", "album_pos", "album_id")
+    wanted = listed.select(*RESPONSE_KEYS).distinct()
+
+    def chosen(captures: DataFrame, name: str) -> DataFrame:
+        return latest_capture(captures.join(wanted, RESPONSE_KEYS, "left_semi")).select(
+            *RESPONSE_KEYS, F.col("_doc").alias(name), F.lit(True).alias(f"{name}_seen"))
+
+    reason = (F.when(F.col("_detail_seen").isNull(), F.lit("missing_detail"))
+              .when(F.col("_tracks_seen").isNull(), F.lit("missing_tracks"))
+              .when(F.col("_detail").isNull() | F.col("_tracks").isNull(), F.lit("bad_body")))
+    return (listed.join(chosen(details, "_detail"), RESPONSE_KEYS, "left")
+            .join(chosen(track_pages, "_tracks"), RESPONSE_KEYS, "left").withColumn("reason", reason))
 
 
 def lookup_failures(pages: DataFrame, details: DataFrame, track_pages: DataFrame,
                     limit: int = ALBUM_LIMIT) -> DataFrame:
     """(page_id, album_id, reason) for every fetched album the job could not use."""
-    fetched = fetched_albums(pages, limit)
-    det = latest_capture(details).select(*RESPONSE_KEYS, (F.col("_doc").isNotNull()).alias("_detail_ok"))
-    trk = latest_capture(track_pages).select(*RESPONSE_KEYS, (F.col("_doc").isNotNull()).alias("_tracks_ok"))
-    j = fetched.join(det, RESPONSE_KEYS, "left").join(trk, RESPONSE_KEYS, "left")
-    reason = (F.when(F.col("_detail_ok").isNull(), F.lit("missing_detail"))
-              .when(F.col("_tracks_ok").isNull(), F.lit("missing_tracks"))
-              .when(~F.col("_detail_ok") | ~F.col("_tracks_ok"), F.lit("bad_body")))
-    return j.select("page_id", "album_id", reason.alias("reason")).where(F.col("reason").isNotNull())
+    fetched = fetched_responses(pages, details, track_pages, limit)
+    return fetched.where(F.col("reason").isNotNull()).select("page_id", "album_id", "reason").distinct()
 
 
 def enriched_items(pages: DataFrame, details: DataFrame, track_pages: DataFrame,
@@ -168,12 +179,9 @@ def enriched_items(pages: DataFrame, details: DataFrame, track_pages: DataFrame,
     track_pos, ``_item`` (the item variant), ``_detail`` (the detail variant) and
     the album fields, including popularity.
     """
-    listed = listed_albums(pages, limit).select("page_id", "batch_ts", "album_pos", "album_id")
-    failed = lookup_failures(pages, details, track_pages, limit).select("page_id").distinct()
-    ok = listed.join(failed, "page_id", "left_anti")
-    det = latest_capture(details).select(*RESPONSE_KEYS, F.col("_doc").alias("_detail"))
-    trk = latest_capture(track_pages).select(*RESPONSE_KEYS, F.col("_doc").alias("_tracks"))
-    j = ok.join(det, RESPONSE_KEYS, "inner").join(trk, RESPONSE_KEYS, "inner")
+    # A run has at most ``limit`` rows here, so its window is small.
+    failed = F.max(F.col("reason").isNotNull()).over(Window.partitionBy("page_id"))
+    j = fetched_responses(pages, details, track_pages, limit).withColumn("_failed", failed).where(~F.col("_failed"))
     items = F.try_variant_get(F.col("_tracks"), "$.items", "array<variant>")
     exploded = j.select("page_id", "batch_ts", "album_pos", "album_id", "_detail",
                         F.posexplode(items).alias("track_pos", "_item"))
@@ -232,11 +240,10 @@ def run_report(pages: DataFrame, details: DataFrame, track_pages: DataFrame,
     runs = pages.select("page_id", "batch_ts",
                         F.least(F.coalesce(F.array_size(items), F.lit(0)), F.lit(limit)).cast("int")
                         .alias("albums_found"))
-    failed = lookup_failures(pages, details, track_pages, limit).select("page_id").distinct() \
-        .withColumn("_failed", F.lit(True))
-    counts = enriched_items(pages, details, track_pages, limit).groupBy("page_id") \
-        .agg(F.count(F.lit(1)).alias("tracks_fetched"))
-    j = runs.join(failed, "page_id", "left").join(counts, "page_id", "left")
+    fetched = F.coalesce(F.array_size(F.try_variant_get(F.col("_tracks"), "$.items", "array<variant>")), F.lit(0))
+    per_run = fetched_responses(pages, details, track_pages, limit).groupBy("page_id").agg(
+        F.max(F.col("reason").isNotNull()).alias("_failed"), F.sum(fetched).alias("tracks_fetched"))
+    j = runs.join(per_run, "page_id", "left")
     tracks = F.when(F.col("_failed"), F.lit(0)).otherwise(F.coalesce(F.col("tracks_fetched"), F.lit(0)))
     status = (F.when(F.col("_failed"), F.lit("failed"))
               .when(tracks == 0, F.lit("empty")).otherwise(F.lit("landed")))

@@ -70,16 +70,3 @@ def dimension_invariant_violations(spark: SparkSession, tables_dir: str) -> Data
 
 def approx_version_lifetime_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx.lifetime_quantiles(Tables(spark, tables_dir).track_dim)
-
-
-def repaired_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The dimension with at most one current row per track (not yet written)."""
-    return checks.repair_current_rows(Tables(spark, tables_dir).track_dim)
-
-
-REPAIR_COLUMNS = ["track_sk", "track_id", "row_hash", "version_number", "effective_start_timestamp",
-                  "effective_end_timestamp", "is_current_flag"]
-
-
-def repair_columns(dim: DataFrame) -> DataFrame:
-    return dim.select(*[F.col(c) for c in REPAIR_COLUMNS])

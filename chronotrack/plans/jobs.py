@@ -8,14 +8,12 @@ stores from the given tables (read, never written) and return what they wrote.
 from __future__ import annotations
 
 import datetime as dt
-import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chronotrack.functions.json import key_text
 from chronotrack.operators import checks, extract, landing, scd2
-from chronotrack.operators.dimension_reports import current_snapshot
 from chronotrack.plans.tables import Tables
 from chronotrack.session import scratch_dir
 from chronotrack.sources.fs import FileSystem
@@ -37,18 +35,28 @@ def merge_staging_job(dim_store: DimensionStore, staging_store: StagingStore,
 
     Steps: collapse staging to the latest document per track, apply it to the
     current rows of the buckets those tracks live in, commit one new generation
-    (atomic), and only then mark staging consumed. Returns the label counts. A
-    rerun after a stop between the commit and the reset applies the same staging
-    again, which changes nothing (every track is then unchanged or stale).
+    (atomic), and only then mark the merged staging parts consumed. The generation
+    records the last part it merged, so a stop between the commit and the reset
+    is made good by the next call. Returns the label counts.
     """
     run_ts = run_ts or _now()
-    incoming = scd2.incoming_latest(staging_store.read())
+    finish_reset(dim_store, staging_store)
+    through = staging_store.newest()
+    incoming = scd2.incoming_latest(staging_store.read(through))
     report = dim_store.merge(incoming.select(*scd2.CHANGE_COLUMNS), run_ts,
-                             info={"run_ts": run_ts.isoformat(), **(info or {})})
-    staging_store.reset()
+                             info={"run_ts": run_ts.isoformat(), **(info or {}),
+                                   "staged": {"store": staging_store.root, "through": through}})
+    staging_store.reset(through)
     return report
 
 
+def finish_reset(dim_store: DimensionStore, staging_store: StagingStore) -> None:
+    """Mark staging consumed as far as the dimension has merged it, if a stop prevented that."""
+    staged = dim_store.meta().get("staged") or {}
+    if staged.get("store") == staging_store.root:
+        staging_store.reset(staged["through"])
+
+
 def scd2_merge_staging(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     work = scratch_dir(spark, "merge")
@@ -72,8 +80,11 @@ def backfill_dimension_history(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def popularity_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Versions of every track built from staging in one pass (not written)."""
-    return scd2.backfill_history(Tables(spark, tables_dir).track_staging).dimension
+    """Versions of every track built from staging in one pass, without surrogate keys."""
+    changes = scd2.incoming_batches(Tables(spark, tables_dir).track_staging).select(*scd2.CHANGE_COLUMNS)
+    return scd2.open_versions(scd2.empty_dimension(spark), changes).withColumn(
+        "effective_start_timestamp", F.col("loaded_at")).withColumn(
+        "is_current_flag", F.col("effective_end_timestamp").isNull())
 
 
 def load_landed_job(lines: DataFrame, staging_store: StagingStore, rejects_dir: str,
@@ -144,15 +155,11 @@ def replay_safety_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dimension_vs_backfill_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    before = current_snapshot(t.track_dim).select("track_id", F.col("row_hash").alias("hash_before"),
-                                                 F.col("version_number").alias("version_before"))
-    merged = scd2.merge_staging(t.track_dim, t.track_staging).dimension
-    after = current_snapshot(merged).select("track_id", F.col("row_hash").alias("hash_after"),
-                                            F.col("version_number").alias("version_after"))
-    j = before.join(after, "track_id", "full_outer")
-    differs = ~F.col("hash_before").eqNullSafe(F.col("hash_after")) \
-        | ~F.col("version_before").eqNullSafe(F.col("version_after"))
-    return j.where(differs).select("track_id", "hash_before", "hash_after", "version_before", "version_after")
+    # Only new and changed tracks get another current version, so no merge is needed.
+    moved = scd2.classify(t.track_dim, scd2.incoming_latest(t.track_staging)).where(F.col("label").isin("new", "changed"))
+    after = F.when(F.col("label") == "new", F.lit(1)).otherwise(F.col("current_version") + 1).cast("int")
+    return moved.select("track_id", F.col("current_hash").alias("hash_before"), F.col("incoming_hash").alias("hash_after"),
+                        F.col("current_version").alias("version_before"), after.alias("version_after"))
 
 
 # ---------------------------------------------------------------- landing and the daily run
@@ -165,23 +172,21 @@ def land_run_files(spark: SparkSession, tables_dir: str, limit: int = ALBUM_LIMI
 
 
 def daily_run(spark: SparkSession, run: dict, landing_root: str, dim_store: DimensionStore,
-              staging_store: StagingStore, rejects_root: str) -> dict:
+              staging_store: StagingStore, rejects_root: str, merged: set) -> None:
     """Load and merge one landed run: its file into staging, staging into the dimension.
 
-    ``run`` is a row of the run report (page_id, batch_ts, status, counts). A run
-    whose merge is already committed (its page_id recorded in a generation
-    marker) is skipped, so a rerun after a stop resumes where it stopped.
+    ``run`` is a row of the run report (page_id, batch_ts, status, counts). A run in
+    ``merged`` (its page_id recorded in a generation marker) is skipped, so a rerun
+    after a stop resumes where it stopped.
     """
-    merged = {dim_store.meta(n).get("page_id") for n in dim_store.committed()}
     if run["status"] != "landed" or run["page_id"] in merged:
-        return {**run, "merged": run["page_id"] in merged}
+        return
     stamp = run["batch_ts"].strftime("%Y%m%d_%H%M%S")
     lines = read_landing(spark, landing_root, stamp)
     rejects = f"{rejects_root}/run={run['page_id']}"
     if not staging_store.pending_parts():
         load_landed_job(lines, staging_store, rejects, run_ts=run["batch_ts"])
-    report = merge_staging_job(dim_store, staging_store, run_ts=_now(), info={"page_id": run["page_id"]})
-    return {**run, "merged": True, "counts": report}
+    merge_staging_job(dim_store, staging_store, run_ts=_now(), info={"page_id": run["page_id"]})
 
 
 def run_catalog(spark: SparkSession, t: Tables, work: str, limit: int = ALBUM_LIMIT) -> DimensionStore:
@@ -199,14 +204,36 @@ def run_catalog(spark: SparkSession, t: Tables, work: str, limit: int = ALBUM_LI
     report = extract.run_report(t.release_pages, t.album_details, t.album_track_pages, limit)
     # One row per run: the schedule is metadata and drives the loop.
     runs = [r.asDict() for r in report.orderBy("batch_ts", "page_id").collect()]
-    outcomes = [daily_run(spark, r, landing_root, dim_store, staging_store, f"{work}/rejected") for r in runs]
-    fs = FileSystem(spark, work)
-    name = f"{work}/run_report-{len(dim_store.committed()):08d}.json"
-    if not fs.exists(name):
-        fs.write_text(name, json.dumps(outcomes, default=str))
+    finish_reset(dim_store, staging_store)
+    merged = {dim_store.meta(n).get("page_id") for n in dim_store.committed()}
+    for run in runs:
+        daily_run(spark, run, landing_root, dim_store, staging_store, f"{work}/rejected", merged)
     return dim_store
 
 
+def run_outcomes(report: DataFrame, dim_store: DimensionStore) -> DataFrame:
+    """The run report with how each run's merge treated its tracks.
+
+    Counts come from the commit markers, so each run is recorded once, with its merge.
+    """
+    spark = report.sparkSession
+    merged = [(m["page_id"], *(m["counts"][label] for label in scd2.LABELS))
+              for m in map(dim_store.meta, dim_store.committed()) if m.get("page_id") is not None]
+    counts = spark.createDataFrame(merged, "page_id long, " + ", ".join(f"{label}_tracks long" for label in scd2.LABELS))
+    return report.join(counts, "page_id", "left").select(
+        "page_id", "batch_ts", "albums_found", "tracks_fetched", "status", "new_tracks", "changed_tracks",
+        "unchanged_tracks", "stale_tracks", "absent_tracks")
+
+
+def daily_run_outcomes(spark: SparkSession, tables_dir: str, limit: int = ALBUM_LIMIT) -> DataFrame:
+    """Run the daily job for every captured run and write what each run did as a table."""
+    t, work = Tables(spark, tables_dir), scratch_dir(spark, "daily")
+    dim_store = run_catalog(spark, t, work, limit)
+    report = extract.run_report(t.release_pages, t.album_details, t.album_track_pages, limit)
+    run_outcomes(report, dim_store).write.parquet(f"{work}/run_outcomes")
+    return spark.read.parquet(f"{work}/run_outcomes")
+
+
 def daily_catalog_run(spark: SparkSession, tables_dir: str, limit: int = ALBUM_LIMIT) -> DataFrame:
     """The whole daily job over every captured run; returns the final dimension."""
     return run_catalog(spark, Tables(spark, tables_dir), scratch_dir(spark, "daily"), limit).read()
@@ -227,7 +254,7 @@ def create_tables(spark: SparkSession, warehouse_root: str) -> list[tuple[str, s
     from chronotrack import spec
     created = []
     for ns, tables in NAMESPACES.items():
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {ns} LOCATION '{warehouse_root}/{ns}.db'")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {ns}")
         for table, ddl_name in tables.items():
             ddl = getattr(spec, ddl_name)
             spark.sql(f"CREATE TABLE IF NOT EXISTS {ns}.{table} ({ddl}) USING parquet "

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chronotrack.functions.stamps import stamp_of_path, stamp_to_timestamp
-from chronotrack.operators import landing
+from chronotrack.operators import landing, reconciliation
 from chronotrack.plans.tables import Tables
 
 
@@ -26,6 +26,11 @@ def loaded_landed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landing.load_accepted(Tables(spark, tables_dir).landed_lines)
 
 
+def landed_vs_staged_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return reconciliation.landed_vs_staged(t.landed_lines, t.landed_staging)
+
+
 def out_of_order_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     staged_max = t.track_staging.agg(F.max("loaded_at").alias("m")).scalar()

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chronotrack.operators import approx, scd2, staging_reports as sr
+from chronotrack.operators import approx, profile, scd2, staging_reports as sr
 from chronotrack.functions.json import key_text
 from chronotrack.operators.flatten import artist_arrays, flatten_tracks
 from chronotrack.operators.latest import latest_per_key
@@ -166,3 +166,7 @@ def unhashed_attribute_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     flags = [(~F.col(c).eqNullSafe(F.col(f"_c_{c}"))).alias(c) for c in cols]
     out = j.select("track_id", "current_sk", *flags)
     return out.where(" OR ".join(cols))
+
+
+def staged_field_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profile.field_profile(Tables(spark, tables_dir).track_staging)

@@ -128,10 +128,6 @@ SELECT CAST(loaded_at AS DATE) AS day, count(DISTINCT source_file) AS files, cou
 FROM track_staging GROUP BY 1
 """
 
-REJECTED_LANDING_FILES_SHAPE = """
-SELECT file_path, count(*) AS total_lines FROM landed_lines GROUP BY file_path
-"""
-
 FLATTEN_STAGED_TRACKS = f"""
 SELECT track_id, track_name, duration_ms, is_explicit, popularity, preview_url, album_id, album_name,
        album_release_date, album_type, primary_artist_id, primary_artist_name, all_artist_ids, all_artist_names,

@@ -8,7 +8,7 @@ from chronotrack.session import ensure_utc, load_table
 
 
 class Tables:
-    """Lazy access to the six catalog tables under one folder."""
+    """Lazy access to the catalog tables under one folder."""
 
     def __init__(self, spark: SparkSession, tables_dir: str):
         ensure_utc(spark)
@@ -38,6 +38,10 @@ class Tables:
     def track_staging(self) -> DataFrame:
         return self._t("track_staging")
 
+    @property
+    def landed_staging(self) -> DataFrame:
+        return self._t("landed_staging")
+
     @property
     def track_dim(self) -> DataFrame:
         return self._t("track_dim")

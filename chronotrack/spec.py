@@ -122,7 +122,11 @@ LANDED_LINES_SCHEMA = T.StructType([
 
 # DDL of the two tables, for catalog setup.
 STAGING_DDL = "raw STRING, source_file STRING, loaded_at TIMESTAMP_NTZ"
-DIM_DDL = ", ".join(f"{f.name} {f.dataType.simpleString().upper()}" for f in DIM_SCHEMA.fields)
+DIM_REQUIRED = ("track_sk", "track_id", "row_hash", "effective_start_timestamp", "is_current_flag")
+DIM_DDL = ", ".join(
+    f"{f.name} " + (f"VARCHAR({TRACK_LENGTH_LIMITS[f.name]})" if f.name in TRACK_LENGTH_LIMITS
+                    else f.dataType.simpleString().upper()) + (" NOT NULL" if f.name in DIM_REQUIRED else "")
+    for f in DIM_SCHEMA.fields)
 
 # Landing layout: one file per run, named by the run's UTC second.
 LANDING_FOLDER = "raw/tracks"

@@ -2,8 +2,8 @@
 
 Sources are file streams (a checkpoint records which files were read, so each
 file is read once and a restart resumes). Work per micro-batch goes through
-``foreachBatch`` into idempotent sinks keyed by batch id, or through Spark's
-state store for running aggregates.
+``foreachBatch`` into idempotent sinks keyed by stream and batch id, or through
+Spark's state store for running aggregates.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from chronotrack.operators import extract, landing, scd2
 from chronotrack.operators.flatten import with_row_hash
 from chronotrack.sources.store import DimensionStore
 from chronotrack.spec import LANDED_LINES_SCHEMA, STAGING_SCHEMA
-from chronotrack.streaming.sink import BatchSink
+from chronotrack.streaming.sink import BatchSink, stream_batch
 
 REJECTED_SCHEMA = T.StructType([
     T.StructField("file_path", T.StringType()), T.StructField("bad_lines", T.LongType()),
@@ -64,22 +64,24 @@ def _run(stream_writer, checkpoint: str) -> StreamingQuery:
 def run_rejected_files(lines: DataFrame, rejects: BatchSink, checkpoint: str) -> StreamingQuery:
     """Judge every arriving file once; bad files are listed in ``rejects``."""
     def judge(batch: DataFrame, batch_id: int) -> None:
-        if not rejects.done(batch_id):
-            rejects.write(batch_id, landing.rejected_files(batch))
+        name = stream_batch(batch.sparkSession, checkpoint, batch_id)
+        if not rejects.done(name):
+            rejects.write(name, landing.rejected_files(batch))
     return _run(lines.writeStream.foreachBatch(judge), checkpoint)
 
 
 def run_staging_append(lines: DataFrame, staged: BatchSink, rejects: BatchSink, checkpoint: str) -> StreamingQuery:
     """Append the accepted files of every micro-batch to staging, each file once."""
     def load(batch: DataFrame, batch_id: int) -> None:
-        if staged.done(batch_id):
+        name = stream_batch(batch.sparkSession, checkpoint, batch_id)
+        if staged.done(name):
             return
         batch = batch.persist()
         try:
-            if not rejects.done(batch_id):
-                rejects.write(batch_id, landing.rejected_files(batch))
-            rejected = rejects.read_batch(batch_id)
-            staged.write(batch_id, landing.load_accepted(batch, rejected))
+            if not rejects.done(name):
+                rejects.write(name, landing.rejected_files(batch))
+            rejected = rejects.read_batch(name)
+            staged.write(name, landing.load_accepted(batch, rejected))
         finally:
             batch.unpersist()
     return _run(lines.writeStream.foreachBatch(load), checkpoint)
@@ -91,20 +93,20 @@ def run_incremental_ingest(lines: DataFrame, dim_store: DimensionStore, rejects:
 
     Each micro-batch may hold several files; every distinct stamp is its own
     batch, applied in stamp order in one pass, exactly as successive merges would.
-    A batch id already recorded in a generation is skipped on replay.
+    A batch already recorded in a generation is skipped on replay.
     """
     def apply(batch: DataFrame, batch_id: int) -> None:
-        applied = {dim_store.meta(n).get("batch_id") for n in dim_store.committed()}
-        if batch_id in applied:
+        name = stream_batch(batch.sparkSession, checkpoint, batch_id)
+        if name in {dim_store.meta(n).get("batch") for n in dim_store.committed()}:
             return
         batch = batch.persist()
         try:
-            if not rejects.done(batch_id):
-                rejects.write(batch_id, landing.rejected_files(batch))
-            rejected = rejects.read_batch(batch_id)
+            if not rejects.done(name):
+                rejects.write(name, landing.rejected_files(batch))
+            rejected = rejects.read_batch(name)
             staged = landing.staged_rows(landing.load_accepted(batch, rejected))
             dim_store.merge(scd2.incoming_batches(staged).select(*scd2.CHANGE_COLUMNS),
-                            dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), info={"batch_id": batch_id})
+                            dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), info={"batch": name})
         finally:
             batch.unpersist()
     return _run(lines.writeStream.foreachBatch(apply), checkpoint)
@@ -129,8 +131,9 @@ def run_latest_per_track(staging: DataFrame, sink: BatchSink, checkpoint: str) -
     out = agg.select("track_id", "_w.raw", "_w.source_file", "_w.loaded_at", "staged_rows")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        if not sink.done(batch_id):
-            sink.write(batch_id, batch)
+        name = stream_batch(batch.sparkSession, checkpoint, batch_id)
+        if not sink.done(name):
+            sink.write(name, batch)
     return _run(out.writeStream.outputMode("update").foreachBatch(upsert), checkpoint)
 
 
@@ -168,15 +171,16 @@ def run_daily_load_counts(staging: DataFrame, facts: BatchSink, closed: BatchSin
     newest load time seen is more than ``lateness`` past the day's end.
     """
     def add(batch: DataFrame, batch_id: int) -> None:
-        if not facts.done(batch_id):
+        name = stream_batch(batch.sparkSession, checkpoint, batch_id)
+        if not facts.done(name):
             keyed = with_row_hash(batch).select(F.to_date("loaded_at").alias("day"),
                                                 key_text(F.col("raw")).alias("track_id"), "row_hash")
             per_day = keyed.groupBy("day", "track_id", "row_hash").agg(F.count(F.lit(1)).alias("rows"))
             # The days a batch holds are few; they go into its commit marker.
             days = sorted(str(r.day) for r in batch.select(F.to_date("loaded_at").alias("day")).distinct().collect()
                           if r.day is not None)
-            facts.write(batch_id, per_day, info={"days": days})
-        if closed.done(batch_id):
+            facts.write(name, per_day, info={"days": days})
+        if closed.done(name):
             return
         seen = sorted({d for i in facts.committed() for d in facts.info(i).get("days", [])})
         if not seen:
@@ -187,7 +191,7 @@ def run_daily_load_counts(staging: DataFrame, facts: BatchSink, closed: BatchSin
         if ready:
             # Facts are laid out by day, so only the closing days are read.
             wanted = [dt.date.fromisoformat(d) for d in ready]
-            closed.write(batch_id, daily_counts(facts.read().where(F.col("day").isin(wanted))),
+            closed.write(name, daily_counts(facts.read().where(F.col("day").isin(wanted))),
                          info={"days": ready})
     return _run(staging.writeStream.foreachBatch(add), checkpoint)
 
@@ -202,6 +206,7 @@ def run_run_counts(pages: DataFrame, details: DataFrame, track_pages: DataFrame,
                    checkpoint: str) -> StreamingQuery:
     """Run report rows for release pages as they arrive; lookups are complete tables."""
     def report(batch: DataFrame, batch_id: int) -> None:
-        if not sink.done(batch_id):
-            sink.write(batch_id, extract.run_report(batch, details, track_pages))
+        name = stream_batch(batch.sparkSession, checkpoint, batch_id)
+        if not sink.done(name):
+            sink.write(name, extract.run_report(batch, details, track_pages))
     return _run(pages.writeStream.foreachBatch(report), checkpoint)

@@ -36,7 +36,7 @@ def test_generations_build_history_and_hide_unfinished_writes(spark, workdir):
     for day, pops in enumerate([{"a": 1, "b": 1}, {"a": 2}, {"a": 2, "b": 3}]):
         stg.append(docs(spark, day, pops))
         store.write_merge(scd2.merge_staging(store.read(), stg.read()))
-        stg.reset()
+        stg.reset(stg.newest())
         assert stg.read().count() == 0
     expected = [("a", 1, 1, False), ("a", 2, 2, True), ("b", 1, 1, False), ("b", 2, 3, True)]
     assert state(store.read()) == expected
