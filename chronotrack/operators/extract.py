@@ -234,16 +234,19 @@ def enriched_documents(pages: DataFrame, details: DataFrame, track_pages: DataFr
 
 def run_report(pages: DataFrame, details: DataFrame, track_pages: DataFrame,
                limit: int = ALBUM_LIMIT) -> DataFrame:
-    """Per run: albums found, tracks fetched and whether it lands, is empty or fails."""
+    """Per run: albums found, tracks fetched and whether it lands, is empty or fails.
+
+    A page without a list of albums stops the job, so its run fails.
+    """
     doc = parse_document(F.col("body"))
     items = F.try_variant_get(doc, "$.albums.items", "array<variant>")
     runs = pages.select("page_id", "batch_ts",
                         F.least(F.coalesce(F.array_size(items), F.lit(0)), F.lit(limit)).cast("int")
-                        .alias("albums_found"))
+                        .alias("albums_found"), items.isNull().alias("_unreadable"))
     fetched = F.coalesce(F.array_size(F.try_variant_get(F.col("_tracks"), "$.items", "array<variant>")), F.lit(0))
     per_run = fetched_responses(pages, details, track_pages, limit).groupBy("page_id").agg(
         F.max(F.col("reason").isNotNull()).alias("_failed"), F.sum(fetched).alias("tracks_fetched"))
-    j = runs.join(per_run, "page_id", "left")
+    j = runs.join(per_run, "page_id", "left").withColumn("_failed", F.col("_unreadable") | F.coalesce("_failed", F.lit(False)))
     tracks = F.when(F.col("_failed"), F.lit(0)).otherwise(F.coalesce(F.col("tracks_fetched"), F.lit(0)))
     status = (F.when(F.col("_failed"), F.lit("failed"))
               .when(tracks == 0, F.lit("empty")).otherwise(F.lit("landed")))

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chronotrack.operators import extract
+from chronotrack.operators import album_history as albums, extract
 from chronotrack.plans.tables import Tables
+from chronotrack.session import scratch_dir
 from chronotrack.spec import ALBUM_LIMIT
 
 
@@ -58,3 +59,10 @@ def enrich_run_tracks(spark: SparkSession, tables_dir: str, limit: int = ALBUM_L
 def run_report(spark: SparkSession, tables_dir: str, limit: int = ALBUM_LIMIT) -> DataFrame:
     t = Tables(spark, tables_dir)
     return extract.run_report(t.release_pages, t.album_details, t.album_track_pages, limit)
+
+
+def album_dimension_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the history of every captured album as a table of its own."""
+    folder = f"{scratch_dir(spark, 'albums')}/album_dim"
+    albums.album_history(Tables(spark, tables_dir).album_details).write.parquet(folder)
+    return spark.read.parquet(folder)

@@ -593,11 +593,13 @@ tracks AS (SELECT page_id, count(*) AS n FROM ({ENRICH_RUN_TRACKS}) GROUP BY pag
 p AS (SELECT page_id, batch_ts,
              CAST(least(coalesce(CASE WHEN coalesce(CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' END, false)
                                       THEN json_array_length(body, '$.albums.items') END, 0), 5) AS INTEGER)
-               AS albums_found
+               AS albums_found,
+             coalesce(json_type(CASE WHEN json_valid(body) THEN body END, '$.albums.items') = 'ARRAY', false)
+               AS lists_albums
       FROM release_pages)
 SELECT p.page_id, p.batch_ts, albums_found,
        CASE WHEN f.page_id IS NOT NULL THEN 0 ELSE coalesce(t.n, 0) END AS tracks_fetched,
-       CASE WHEN f.page_id IS NOT NULL THEN 'failed' WHEN coalesce(t.n, 0) = 0 THEN 'empty' ELSE 'landed' END
+       CASE WHEN f.page_id IS NOT NULL OR NOT lists_albums THEN 'failed' WHEN coalesce(t.n, 0) = 0 THEN 'empty' ELSE 'landed' END
          AS status
 FROM p LEFT JOIN failed f ON f.page_id = p.page_id LEFT JOIN tracks t ON t.page_id = p.page_id
 """

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from chronotrack.operators import landing
+from chronotrack.operators.extract import run_report
 from chronotrack.operators.profile import field_profile
 from chronotrack.operators.reconciliation import landed_vs_staged
 from chronotrack.plans import jobs, publishing, responses
@@ -85,3 +86,30 @@ def test_landed_files_hold_the_enriched_tracks(spark, sf0001):
     for r in responses.enrich_run_tracks(spark, sf0001).orderBy("page_id", "album_pos", "track_pos").collect():
         expected[r.page_id].append((r.track_id, r.track_name, r.album_id, r.popularity))
     assert sum(len(v) for v in expected.values()) > 0 and len(listing) == len(expected)
+
+
+def test_album_history_opens_versions_where_values_change(spark, sf001):
+    seen = {}
+    for r in Tables(spark, sf001).album_details.orderBy("capture_id").collect():
+        try:
+            body = json.loads(r.body)
+        except ValueError:
+            continue
+        seen[r.album_id, r.fetched_at] = (body.get("name"), body.get("release_date"), body.get("album_type"), body.get("popularity", 0))
+    expected, last = [], {}
+    for (album, at), values in sorted(seen.items()):
+        if last.get(album) != values:
+            expected.append((album, at, values[0], values[3]))
+        last[album] = values
+    rows = responses.album_dimension_history(spark, sf001).collect()
+    assert sorted((r.album_id, r.effective_start_timestamp, r.album_name, r.popularity) for r in rows) == expected
+    assert sum(r.is_current_flag for r in rows) == len(last)
+
+
+def test_runs_whose_page_lists_no_array_fail(spark, sf0001):
+    t = Tables(spark, sf0001)
+    bodies = ['{"albums": {"items": []}}', '{"albums": {}}', "cut off", '{"albums": {"items": 3}}']
+    pages = spark.createDataFrame(list(enumerate(bodies)), "page_id long, body string").withColumn(
+        "batch_ts", F.lit("2024-03-01 07:00:00").cast("timestamp_ntz"))
+    found = run_report(pages, t.album_details, t.album_track_pages).orderBy("page_id").collect()
+    assert [r.status for r in found] == ["empty", "failed", "failed", "failed"]
