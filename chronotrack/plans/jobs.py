@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from chronotrack.functions.json import key_text
 from chronotrack.operators import checks, extract, landing, scd2
+from chronotrack.operators.late_batches import retell_history
+from chronotrack.operators.rewrite_cost import rewrite_cost
 from chronotrack.plans.tables import Tables
 from chronotrack.session import scratch_dir
 from chronotrack.sources.fs import FileSystem
@@ -138,6 +140,20 @@ def repair_duplicate_current_rows(spark: SparkSession, tables_dir: str) -> DataF
                                "effective_end_timestamp", "is_current_flag")
 
 
+def apply_late_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge staging by run time instead of load time, and write the corrected dimension as a new generation."""
+    t = Tables(spark, tables_dir)
+    store = DimensionStore(spark, f"{scratch_dir(spark, 'late-batches')}/track_dim", seed=t.track_dim)
+    store.write_full(retell_history(t.track_dim, t.track_staging), info={"source": "late batches"})
+    return store.read()
+
+
+def bucket_rewrite_cost(spark: SparkSession, tables_dir: str, bucket_counts: tuple[int, ...] = (16, 64, 256, 1024)) -> DataFrame:
+    """What each merge of staging would rewrite at several bucket counts of the dimension store."""
+    t = Tables(spark, tables_dir)
+    return rewrite_cost(t.track_dim, t.track_staging, list(bucket_counts))
+
+
 def replay_safety_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merging the same staging twice: the second merge must change nothing."""
     t = Tables(spark, tables_dir)

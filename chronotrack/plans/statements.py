@@ -433,6 +433,60 @@ SELECT {DIM_COLUMN_LIST} FROM (
   FROM v)
 """
 
+# Versions told from dimension rows and staged documents together, each at its run's time.
+APPLY_LATE_BATCHES = f"""
+WITH f AS (SELECT *, coalesce({STAGE_STAMP}, loaded_at) AS seen_at FROM ({FLATTENED})),
+d AS (SELECT * FROM track_dim WHERE track_id IN (SELECT track_id FROM f)),
+seen AS (
+  SELECT * EXCLUDE (raw, source_file, loaded_at), 1 AS staged, raw, 0 AS vn, 0 AS sk FROM f
+  UNION ALL BY NAME
+  SELECT * EXCLUDE (track_sk, version_number, effective_start_timestamp, effective_end_timestamp, is_current_flag,
+                    created_at, updated_at),
+         effective_start_timestamp AS seen_at, 0 AS staged, '' AS raw, version_number AS vn, track_sk AS sk FROM d),
+one AS (SELECT * FROM seen QUALIFY row_number() OVER (PARTITION BY track_id, seen_at
+                                                      ORDER BY staged DESC, raw DESC, vn DESC, sk DESC) = 1),
+o AS (SELECT *, lag(row_hash) OVER (PARTITION BY track_id ORDER BY seen_at) AS prev FROM one),
+v AS (SELECT *, lead(seen_at) OVER (PARTITION BY track_id ORDER BY seen_at) AS nxt,
+             row_number() OVER (PARTITION BY track_id ORDER BY seen_at) AS k
+      FROM o WHERE prev IS NULL OR prev <> row_hash),
+kept AS (SELECT v.track_id, v.k, min(d.track_sk) AS old_sk
+         FROM v JOIN d ON d.track_id = v.track_id AND d.row_hash = v.row_hash AND d.effective_start_timestamp >= v.seen_at
+              AND (v.nxt IS NULL OR d.effective_start_timestamp < v.nxt)
+         GROUP BY ALL),
+n AS (SELECT v.*, kept.old_sk, row_number() OVER (PARTITION BY old_sk IS NULL ORDER BY v.seen_at, v.track_id) AS place
+      FROM v LEFT JOIN kept USING (track_id, k))
+SELECT {DIM_COLUMN_LIST} FROM track_dim WHERE track_id NOT IN (SELECT track_id FROM f)
+UNION ALL
+SELECT coalesce(old_sk, (SELECT coalesce(max(track_sk), 0) FROM track_dim) + place), track_id, track_name, duration_ms,
+       is_explicit, popularity, preview_url, album_id, album_name, album_release_date, album_type, primary_artist_id,
+       primary_artist_name, all_artist_ids, all_artist_names, row_hash, seen_at, nxt, nxt IS NULL, CAST(k AS INTEGER)
+FROM n
+"""
+
+# Merges in load order, each bucket's current rows counted again after every merge.
+BUCKET_REWRITE_COST = f"""
+WITH dim AS (SELECT *, CAST('0x' || substr(md5(track_id), 1, 8) AS BIGINT) AS h FROM ({SEQUENTIAL_BATCH_MERGE})),
+was AS (SELECT track_sk, is_current_flag AS was_current FROM track_dim),
+r AS (SELECT dim.*, was.track_sk IS NULL AS added,
+             (was.track_sk IS NULL OR was.was_current) AND NOT is_current_flag AS closed
+      FROM dim LEFT JOIN was USING (track_sk)),
+g AS (SELECT loaded_at, b FROM (SELECT DISTINCT loaded_at FROM track_staging), (VALUES (16), (64), (256), (1024)) s(b)),
+moves AS (SELECT effective_start_timestamp AS seen_at, h, 1 AS ins, 0 AS cl FROM r WHERE added
+          UNION ALL SELECT effective_end_timestamp, h, 0, 1 FROM r WHERE closed),
+touched AS (SELECT g.loaded_at, g.b, m.h % g.b AS bucket, sum(ins) AS ins, sum(cl) AS cl
+            FROM g JOIN moves m ON m.seen_at = g.loaded_at GROUP BY ALL),
+live AS (SELECT h, CASE WHEN added THEN effective_start_timestamp ELSE TIMESTAMP '0001-01-01' END AS since,
+                CASE WHEN closed THEN effective_end_timestamp ELSE TIMESTAMP '9999-01-01' END AS until
+         FROM r WHERE is_current_flag OR closed),
+sized AS (SELECT t.loaded_at, t.b, t.bucket, any_value(t.ins) AS ins, any_value(t.cl) AS cl, count(*) AS rows
+          FROM touched t JOIN live l ON l.h % t.b = t.bucket AND l.since <= t.loaded_at AND l.until > t.loaded_at
+          GROUP BY t.loaded_at, t.b, t.bucket)
+SELECT g.loaded_at, CAST(g.b AS INTEGER) AS bucket_count, count(s.bucket) AS buckets_rewritten,
+       CAST(coalesce(sum(s.rows), 0) AS BIGINT) AS rows_rewritten, CAST(coalesce(sum(s.ins), 0) AS BIGINT) AS rows_inserted,
+       CAST(coalesce(sum(s.cl), 0) AS BIGINT) AS rows_closed
+FROM g LEFT JOIN sized s ON s.loaded_at = g.loaded_at AND s.b = g.b GROUP BY g.loaded_at, g.b
+"""
+
 DIMENSION_INVARIANT_VIOLATIONS = """
 WITH r AS (
   SELECT track_id, version_number, is_current_flag AS flag,
@@ -686,6 +740,8 @@ QUERIES: dict[str, str] = {
     "album_popularity_reversions": ALBUM_POPULARITY_REVERSIONS,
     "scd2_merge_staging": SCD2_MERGE_STAGING,
     "sequential_batch_merge": SEQUENTIAL_BATCH_MERGE,
+    "apply_late_batches": APPLY_LATE_BATCHES,
+    "bucket_rewrite_cost": BUCKET_REWRITE_COST,
     "dimension_invariant_violations": DIMENSION_INVARIANT_VIOLATIONS,
     "repair_duplicate_current_rows": REPAIR_DUPLICATE_CURRENT_ROWS,
     "unhashed_attribute_drift": UNHASHED_ATTRIBUTE_DRIFT,

@@ -80,9 +80,10 @@ def test_dominance_count_matches_brute_force(spark):
     rnd = random.Random(7)
     pts = [(f"k{i}", rnd.randint(0, 40), rnd.randint(0, 40)) for i in range(300)]
     df = spark.createDataFrame(pts, "k string, x long, y long")
-    got = {r.k: r.dominated_by for r in dominance_count(df, "k", "x", "y").collect()}
     want = {k: sum(1 for _, x2, y2 in pts if x2 > x and y2 < y) for k, x, y in pts}
-    assert got == want
+    for chunk_bits in (2, 16):
+        got = {r.k: r.dominated_by for r in dominance_count(df, "k", "x", "y", chunk_bits=chunk_bits).collect()}
+        assert got == want
 
 
 def test_a_merge_rewrites_only_the_buckets_it_touches(spark, workdir):
@@ -106,3 +107,22 @@ def test_compaction_keeps_the_dimension(spark, workdir):
     n = store.compact()
     assert store.meta(n)["base"] == n and store.meta(n)["max_sk"] == 4
     assert sorted(tuple(r) for r in store.read().drop("created_at", "updated_at").collect()) == before
+
+
+def test_compaction_changes_the_number_of_buckets(spark, workdir):
+    seed = scd2.backfill_history(docs(spark, 0, {f"k{i}": 1 for i in range(50)})).dimension.checkpoint()
+    store, other = (DimensionStore(spark, f"{workdir}/dim", seed=seed, buckets=2) for _ in range(2))
+    store.write_merge(scd2.merge_staging(store.read(), docs(spark, 1, {"k7": 2})))
+    store.compact(buckets=32)
+    # A store opened before follows the new count too.
+    assert store.buckets == other.buckets == 32
+    other.write_merge(scd2.merge_staging(other.read(), docs(spark, 2, {"k7": 3, "k8": 3})))
+    dim = store.read()
+    assert dim.count() == 53 and dim.where("is_current_flag").count() == 50
+    assert state(dim.where("track_id = 'k7'")) == [("k7", 1, 1, False), ("k7", 2, 2, False), ("k7", 3, 3, True)]
+
+
+def test_a_full_write_records_the_statistics_that_merges_need(spark, workdir):
+    store = DimensionStore(spark, f"{workdir}/dim")
+    n = store.write_full(scd2.backfill_history(docs(spark, 0, {"a": 1, "b": 1}).unionByName(docs(spark, 1, {"a": 2}))).dimension)
+    assert (store.meta(n)["max_sk"], store.meta(n)["current_tracks"]) == (3, 2)
