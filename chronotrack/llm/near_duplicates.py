@@ -6,7 +6,9 @@ bin borrows from a bin found by a fixed random probe order of its own. Bands of
 give bucket keys. Inside a bucket only star-shaped candidate edges are made, from a
 centre to the others, so pairs stay linear in the bucket's size, and each
 candidate is confirmed on the full sets. Buckets that still hold unlinked groups
-get new random centres until a pass finds no new link.
+get new random centres until a pass finds no new link. Texts in them are then dealt anew into
+much smaller buckets, by three bands at a time, where only close relatives meet: this finds
+pairs that are linked to each other alone amid thousands of looser relatives.
 
 Texts with equal sets are one node from the start, so copies cost nothing.
 """
@@ -28,6 +30,8 @@ BINS, BAND_BINS = 128, 4
 BANDS = BINS // BAND_BINS
 # Random centres per bucket in each pass after the first.
 CENTRES = 4
+# Random threes of bands. Texts of similarity 0.75 agree in one with probability 0.03, so in four of these.
+THREES = 128
 
 _PROBES = np.array([np.random.default_rng(b).permutation(BINS) for b in range(BINS)])
 
@@ -122,6 +126,38 @@ def _pairs(entries: DataFrame, centres: DataFrame) -> DataFrame:
             .select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b")).distinct())
 
 
+def _threes(bands: str):
+    """Keys of random threes of bands."""
+    rng = np.random.default_rng(11)
+    return F.array(*[F.xxhash64(F.lit(i), *[F.col(bands)[int(b)] for b in rng.choice(BANDS, 3, replace=False)])
+                     for i in range(THREES)])
+
+
+def _link_buckets(entries: DataFrame, links: DataFrame, components: DataFrame, sets: DataFrame,
+                  percent: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Try random centres in all buckets with several components until a pass finds no link.
+
+    Returns all links, the components, and the ids in buckets that still hold several components.
+    """
+    seed = 0
+    while True:
+        seed += 1
+        labelled = entries.join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
+        open_keys = stored(
+            labelled.groupBy("key")
+            .agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                 F.array(*[F.min(F.struct(F.xxhash64(F.lit(seed * CENTRES + i), "key", "id").alias("order"),
+                                          F.col("id").alias("centre"),
+                                          F.col("component").alias("centre_component")))
+                           for i in range(CENTRES)]).alias("picks"))
+            .where("low < high").select("key", F.inline("picks")).drop("order"), "open-buckets")
+        more = stored(confirmed(_pairs(labelled, open_keys), sets, percent), "links")
+        if more.isEmpty():
+            return links, components, stored(entries.join(open_keys, "key", "left_semi").select("id").distinct(), "apart")
+        links = stored(links.union(more), "links")
+        components = connected_components(links)
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 75) -> DataFrame:
     """Group texts linked by a Jaccard similarity of ``percent`` / 100 or more of their shingle sets.
 
@@ -160,22 +196,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     links = stored(confirmed(found, sets, percent), "links")
     components = connected_components(links)
 
-    seed = 0
-    while True:
-        seed += 1
-        labelled = entries.join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
-        open_keys = (labelled.groupBy("key")
-                     .agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                          F.array(*[F.min(F.struct(F.xxhash64(F.lit(seed * CENTRES + i), "key", "id").alias("order"),
-                                                   F.col("id").alias("centre"),
-                                                   F.col("component").alias("centre_component")))
-                                    for i in range(CENTRES)]).alias("picks"))
-                     .where("low < high").select("key", F.inline("picks")).drop("order"))
-        more = stored(confirmed(_pairs(labelled, open_keys), sets, percent), "links")
-        if more.isEmpty():
-            break
-        links = stored(links.union(more), "links")
-        components = connected_components(links)
+    links, components, apart = _link_buckets(entries, links, components, sets, percent)
+    finer = members.where("bands is not null").join(narrow(apart), "id", "left_semi").select("id", F.explode(_threes("bands")).alias("key"))
+    links, components, _ = _link_buckets(stored(finer, "finer-entries"), links, components, sets, percent)
 
     return (members.join(components.select(F.col("id").alias("class"), "component"), "class", "left")
             .select(F.col("id").alias("doc_id"), "n_shingles",

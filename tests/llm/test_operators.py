@@ -73,6 +73,27 @@ def test_near_duplicates_equal_brute_force(spark):
         i: (len(sets[i]), label[i], label[i] == i) for i in texts}
 
 
+def test_pairs_linked_alone_among_many_relatives(spark):
+    rng, base, texts = random.Random(8), made_up(200, 80), {}
+    for i in range(0, 400, 2):
+        own = list(base)
+        for place in rng.sample(range(200), 8):
+            own[place] = made_up(1, rng.random())[0]
+        texts[i] = " ".join(own)
+        for place in rng.sample(range(200), 5):
+            own[place] = made_up(1, rng.random())[0]
+        texts[i + 1] = " ".join(own)
+    sets = [shingles(t) for t in texts.values()]
+    linked = [(i, j) for i in range(400) for j in range(i) if 100 * len(sets[i] & sets[j]) >= 75 * len(sets[i] | sets[j])]
+    label = list(range(400))
+    for _ in range(20):
+        for i, j in linked:
+            label[i] = label[j] = min(label[i], label[j])
+    assert len(set(label)) > 150
+    got = by_id(near_duplicates.near_duplicates(documents(spark, texts)))
+    assert [got[i].component_id for i in range(400)] == label
+
+
 def test_near_duplicates_of_odd_tables(spark):
     repeated = documents(spark, {1: "a b c", 2: "a b c"})
     found = near_duplicates.near_duplicates(repeated.union(repeated)).collect()
