@@ -134,7 +134,7 @@ def _threes(bands: str):
 
 
 def _link_buckets(entries: DataFrame, links: DataFrame, components: DataFrame, sets: DataFrame,
-                  percent: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+                  percent: int, centres: int = CENTRES) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Try random centres in all buckets with several components until a pass finds no link.
 
     Returns all links, the components, and the ids in buckets that still hold several components.
@@ -146,10 +146,10 @@ def _link_buckets(entries: DataFrame, links: DataFrame, components: DataFrame, s
         open_keys = stored(
             labelled.groupBy("key")
             .agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                 F.array(*[F.min(F.struct(F.xxhash64(F.lit(seed * CENTRES + i), "key", "id").alias("order"),
+                 F.array(*[F.min(F.struct(F.xxhash64(F.lit(seed * centres + i), "key", "id").alias("order"),
                                           F.col("id").alias("centre"),
                                           F.col("component").alias("centre_component")))
-                           for i in range(CENTRES)]).alias("picks"))
+                           for i in range(centres)]).alias("picks"))
             .where("low < high").select("key", F.inline("picks")).drop("order"), "open-buckets")
         more = stored(confirmed(_pairs(labelled, open_keys), sets, percent), "links")
         if more.isEmpty():
@@ -198,7 +198,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     links, components, apart = _link_buckets(entries, links, components, sets, percent)
     finer = members.where("bands is not null").join(narrow(apart), "id", "left_semi").select("id", F.explode(_threes("bands")).alias("key"))
-    links, components, _ = _link_buckets(stored(finer, "finer-entries"), links, components, sets, percent)
+    # These buckets hold few texts, so one centre each will do.
+    links, components, _ = _link_buckets(stored(finer, "finer-entries"), links, components, sets, percent, centres=1)
 
     return (members.join(components.select(F.col("id").alias("class"), "component"), "class", "left")
             .select(F.col("id").alias("doc_id"), "n_shingles",
