@@ -9,6 +9,8 @@ Spark's state store for running aggregates.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -118,11 +120,28 @@ LATEST_SCHEMA = T.StructType([
     T.StructField("staged_rows", T.LongType())])
 
 
-def run_latest_per_track(staging: DataFrame, sink: BatchSink, checkpoint: str) -> StreamingQuery:
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+@contextmanager
+def disk_state(spark: SparkSession) -> Iterator[None]:
+    """Streams started inside keep their state on disk; an existing checkpoint stays with its own store."""
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, DISK_STATE_STORE)
+    try:
+        yield
+    finally:
+        spark.conf.set(STATE_STORE, before)
+
+
+def run_latest_per_track(staging: DataFrame, sink: BatchSink, checkpoint: str, compact_after: int = 50) -> StreamingQuery:
     """Running latest document per track, kept in the state store.
 
     The aggregate (greatest (loaded_at, raw, source_file), row count) does not
-    depend on arrival order; update mode emits only the tracks a batch changed.
+    depend on arrival order; update mode emits only the tracks a batch changed. The
+    state holds every track's document, so it lives on disk, not in executor memory.
+    The sink is compacted once it spans more than ``compact_after`` batches.
     """
     keyed = staging.select(key_text(F.col("raw")).alias("track_id"), "raw", "source_file", "loaded_at") \
         .where(F.col("track_id").isNotNull())
@@ -134,7 +153,10 @@ def run_latest_per_track(staging: DataFrame, sink: BatchSink, checkpoint: str) -
         name = stream_batch(batch.sparkSession, checkpoint, batch_id)
         if not sink.done(name):
             sink.write(name, batch)
-    return _run(out.writeStream.outputMode("update").foreachBatch(upsert), checkpoint)
+        if len(sink.live()) > compact_after:
+            sink.compact(latest_rows(sink, "track_id"))
+    with disk_state(staging.sparkSession):
+        return _run(out.writeStream.outputMode("update").foreachBatch(upsert), checkpoint)
 
 
 def latest_rows(sink: BatchSink, key: str) -> DataFrame:
