@@ -284,11 +284,12 @@ def test_page_text(spark):
         1: "<body><nav>menu</nav><article><h1>A &amp; B</h1><p><b>one</b>two<p>three\n four<div class='comments'>no</div>"
            "<script>var a='</p>'</script></article><footer>f</footer>",
         2: None, 3: "", 4: "plain <i>text</i> only", 5: "<div id=cookie-notice>accept</div><div>body<br>text</div>",
-        6: "<!-- open comment <p>lost</p>", 7: "<ul><li>a<li>b</ul><aside>x</aside>"}
+        6: "<!-- open comment <p>lost</p>", 7: "<ul><li>a<li>b</ul><aside>x</aside>",
+        8: "<div data-id='menu' data-role=banner>own</div><div role=banner>x</div>"}
     rows = [(i, None if i == 7 else "https://h.example/x", t) for i, t in html.items()]
     got = by_id(pages.extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string")), "page_id")
     assert {i: r.text for i, r in got.items()} == {1: "A & B onetwo three four", 2: "", 3: "", 4: "plain text only", 5: "body text",
-                                                   6: "", 7: "a b"}
+                                                   6: "", 7: "a b", 8: "own"}
     assert all(r.n_chars == len(r.text) for r in got.values())
 
 
