@@ -6,9 +6,9 @@ bin borrows from a bin found by a fixed random probe order of its own. Bands of
 give bucket keys. Inside a bucket only star-shaped candidate edges are made, from a
 centre to the others, so pairs stay linear in the bucket's size, and each
 candidate is confirmed on the full sets. Buckets that still hold unlinked groups
-get new random centres until a pass finds no new link. Texts in them are then dealt anew into
-much smaller buckets, by three bands at a time, where only close relatives meet: this finds
-pairs that are linked to each other alone amid thousands of looser relatives.
+get new random centres until a pass finds no new link. Texts in buckets that are still
+open then go through an exact join on their rarest shingles, which misses no link among
+them: not even a pair linked to each other alone amid thousands of looser relatives.
 
 Texts with equal sets are one node from the start, so copies cost nothing.
 """
@@ -30,8 +30,8 @@ BINS, BAND_BINS = 128, 4
 BANDS = BINS // BAND_BINS
 # Random centres per bucket in each pass after the first.
 CENTRES = 4
-# Random threes of bands. Texts of similarity 0.75 agree in one with probability 0.03, so in four of these.
-THREES = 128
+# Texts that share a rare shingle are compared in blocks of about this many.
+BLOCK = 500
 
 _PROBES = np.array([np.random.default_rng(b).permutation(BINS) for b in range(BINS)])
 
@@ -126,15 +126,47 @@ def _pairs(entries: DataFrame, centres: DataFrame) -> DataFrame:
             .select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b")).distinct())
 
 
-def _threes(bands: str):
-    """Keys of random threes of bands."""
-    rng = np.random.default_rng(11)
-    return F.array(*[F.xxhash64(F.lit(i), *[F.col(bands)[int(b)] for b in rng.choice(BANDS, 3, replace=False)])
-                     for i in range(THREES)])
+def _rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """The rarest shingles of each text, as many as it takes that linked texts share one.
+
+    ``place`` is a shingle's rank in its text, from the rarest on. Shingles of a single text take
+    places but are left out.
+    """
+    each = sets.select("id", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    counts = stored(each.groupBy("shingle").agg(F.count("*").alias("texts")).where("texts > 1"), "shingle-counts")
+    ranked = (each.join(counts, "shingle").groupBy("id", "size")
+              .agg(F.sort_array(F.collect_list(F.struct("texts", "shingle"))).alias("common")))
+    return (ranked.select("id", "size", F.size("common").alias("n"), F.posexplode("common"))
+            .select("id", "size", F.col("col.shingle").alias("shingle"), F.expr("size - n + pos").alias("place"))
+            .where(f"100 * (size - place) >= {percent} * size"))
+
+
+def _exact_pairs(sets: DataFrame, components: DataFrame, percent: int) -> DataFrame:
+    """All pairs of texts in different components that may reach the similarity.
+
+    The first shingle that two texts share, from the rarest on, leaves only those after it to be
+    shared too, so its places bound the overlap. Texts with a frequent shingle are dealt into
+    blocks, and each pair of blocks meets on a key of its own.
+    """
+    rare = stored(_rare_shingles(sets, percent).join(components, "id", "left")
+                  .withColumn("component", F.coalesce("component", "id")), "rare-shingles")
+    blocks = stored(rare.groupBy("shingle").agg(F.count("*").alias("texts")).where("texts > 1")
+                    .select("shingle", F.expr(f"int(ceil(texts / {BLOCK}))").alias("blocks")), "blocks")
+    dealt = rare.join(blocks, "shingle").withColumn("block", F.expr("int(pmod(xxhash64(id), blocks))"))
+    fields = ["id", "size", "place", "component"]
+    left = dealt.select("shingle", F.col("block").alias("low"), F.expr("explode(sequence(block, blocks - 1))").alias("high"),
+                        *[F.col(c).alias(f"{c}_a") for c in fields])
+    right = dealt.select("shingle", F.expr("explode(sequence(0, block))").alias("low"), F.col("block").alias("high"),
+                         *[F.col(c).alias(f"{c}_b") for c in fields])
+    least = f"{percent} * (size_a + size_b)"
+    return (left.join(right, ["shingle", "low", "high"])
+            .where("component_a <> component_b and (low < high or id_a < id_b)")
+            .where(f"{100 + percent} * (size_a - place_a) >= {least} and {100 + percent} * (size_b - place_b) >= {least}")
+            .select(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b")).distinct())
 
 
 def _link_buckets(entries: DataFrame, links: DataFrame, components: DataFrame, sets: DataFrame,
-                  percent: int, centres: int = CENTRES) -> tuple[DataFrame, DataFrame, DataFrame]:
+                  percent: int) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Try random centres in all buckets with several components until a pass finds no link.
 
     Returns all links, the components, and the ids in buckets that still hold several components.
@@ -146,10 +178,10 @@ def _link_buckets(entries: DataFrame, links: DataFrame, components: DataFrame, s
         open_keys = stored(
             labelled.groupBy("key")
             .agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                 F.array(*[F.min(F.struct(F.xxhash64(F.lit(seed * centres + i), "key", "id").alias("order"),
+                 F.array(*[F.min(F.struct(F.xxhash64(F.lit(seed * CENTRES + i), "key", "id").alias("order"),
                                           F.col("id").alias("centre"),
                                           F.col("component").alias("centre_component")))
-                           for i in range(centres)]).alias("picks"))
+                           for i in range(CENTRES)]).alias("picks"))
             .where("low < high").select("key", F.inline("picks")).drop("order"), "open-buckets")
         more = stored(confirmed(_pairs(labelled, open_keys), sets, percent), "links")
         if more.isEmpty():
@@ -197,9 +229,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     components = connected_components(links)
 
     links, components, apart = _link_buckets(entries, links, components, sets, percent)
-    finer = members.where("bands is not null").join(narrow(apart), "id", "left_semi").select("id", F.explode(_threes("bands")).alias("key"))
-    # These buckets hold few texts, so one centre each will do.
-    links, components, _ = _link_buckets(stored(finer, "finer-entries"), links, components, sets, percent, centres=1)
+    open_sets = stored(sets.join(narrow(apart), "id", "left_semi"), "open-sets")
+    more = stored(confirmed(_exact_pairs(open_sets, components, percent), open_sets, percent), "links")
+    if not more.isEmpty():
+        components = connected_components(links.union(more))
 
     return (members.join(components.select(F.col("id").alias("class"), "component"), "class", "left")
             .select(F.col("id").alias("doc_id"), "n_shingles",

@@ -94,6 +94,22 @@ def test_pairs_linked_alone_among_many_relatives(spark):
     assert [got[i].component_id for i in range(400)] == label
 
 
+def test_exact_join_finds_every_pair_across_blocks(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK", 7)
+    rng, base, texts = random.Random(8), made_up(60, 80), []
+    for _ in range(100):
+        own = list(base)
+        for place in rng.sample(range(60), rng.randrange(1, 5)):
+            own[place] = rng.choice(["one", "two"])
+        texts.append(" ".join(own[:rng.randrange(45, 61)]))
+    sets = [shingles(t) for t in texts]
+    linked = {(i, j) for j in range(100) for i in range(j) if 100 * len(sets[i] & sets[j]) >= 75 * len(sets[i] | sets[j])}
+    table = spark.createDataFrame([(i, [hash(s) for s in own]) for i, own in enumerate(sets)], "id long, shingles array<long>")
+    apart = spark.createDataFrame([], "id long, component long")
+    pairs = near_duplicates._exact_pairs(table, apart, 75)
+    assert linked and {(r.a, r.b) for r in near_duplicates.confirmed(pairs, table, 75).collect()} == linked
+
+
 def test_near_duplicates_of_odd_tables(spark):
     repeated = documents(spark, {1: "a b c", 2: "a b c"})
     found = near_duplicates.near_duplicates(repeated.union(repeated)).collect()
