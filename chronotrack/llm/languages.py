@@ -142,8 +142,9 @@ def best_path(scores: np.ndarray, penalty: float = SWITCH_PENALTY) -> list[tuple
     main = int(np.argmax(scores.sum(axis=0)))
     gain = np.cumsum(scores - scores[:, main:main + 1], axis=0)
     low = np.minimum.accumulate(np.vstack([np.zeros(scores.shape[1]), gain[:-1]]), axis=0)
-    if (gain - low).max() <= penalty:
-        return [(0, main)]  # no stretch gains enough in another language to pay for a switch
+    # Two neighbouring stretches in other languages may share one switch, so each has to pay for half.
+    if (gain - low).max() <= penalty / 2:
+        return [(0, main)]
     best, back = [0.0] * scores.shape[1], []
     for row in scores.tolist():
         top = max(best)

@@ -157,6 +157,17 @@ def test_benchmark_overlap_equals_brute_force(spark):
     assert (none.n_hit, none["items"], none.contaminated) == (0, [], False)
 
 
+def test_two_stretches_in_other_languages_share_a_switch():
+    assert languages.best_path(np.array([[0, 10, -100], [0, -100, 10]]), 15) == [(0, 1), (1, 2)]
+    rng = np.random.default_rng(5)
+    for _ in range(300):
+        scores = rng.integers(-12, 12, (5, 3)).astype(float)
+        total = lambda labels: sum(scores[i, k] for i, k in enumerate(labels)) - 15 * sum(a != b for a, b in zip(labels, labels[1:]))
+        path = languages.best_path(scores, 15)
+        found = [[k for start, k in path if start <= i][-1] for i in range(5)]
+        assert total(found) == max(map(total, np.ndindex(3, 3, 3, 3, 3)))
+
+
 def test_languages_of_mixed_and_odd_texts(spark):
     kinds = {"aa": "abcde", "bb": "efghi", "cc": "абвгд"}
     rows = {100 * k + i: " ".join(made_up(60, 100 * k + i, letters))
