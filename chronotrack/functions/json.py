@@ -2,10 +2,10 @@
 
 A text is accepted as a document only when it is exactly one JSON object: no
 trailing text, no second object, no bare value or array, no key repeated inside
-an object. ``try_parse_json`` alone accepts ``{"a":1} junk``, so the text is
-parsed wrapped in brackets and must yield an array holding one object. A text that
-closes that bracket itself, as ``{"a":1}] junk`` does, can't also parse as the value
-of an object's key, so it must do that too.
+an object. ``try_parse_json`` alone accepts ``{"a":1} junk``. So the text is parsed as
+the first element of an array whose second is the text's own hash, and that hash must
+come back in second place: a text can't hold it, and text that ends the array early,
+or adds elements to it, moves it.
 """
 
 from __future__ import annotations
@@ -14,24 +14,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def parse_single_object(text: Column) -> Column:
-    """Variant ``[doc]`` of the text wrapped in brackets; NULL when not parseable."""
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-
-
-def single_object_or_null(wrapped: Column) -> Column:
-    """The sole object of a wrapped parse, or NULL when the text was anything else."""
-    return F.when(
-        (F.array_size(F.try_variant_get(wrapped, "$", "array<variant>")) == 1)
-        & F.startswith(F.schema_of_variant(F.try_variant_get(wrapped, "$[0]", "variant")), F.lit("OBJECT")),
-        F.try_variant_get(wrapped, "$[0]", "variant"),
-    )
-
-
 def parse_document(text: Column) -> Column:
-    """Variant of a text that is exactly one JSON object, else NULL."""
-    as_value = F.try_parse_json(F.concat(F.lit('{"d":'), text, F.lit("}")))
-    return F.when(as_value.isNotNull(), single_object_or_null(parse_single_object(text)))
+    """Variant of a text that is exactly one JSON object, else NULL. Each text is parsed once."""
+    check = F.xxhash64(text)
+    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), check.cast("string"), F.lit("]")))
+    is_object = F.startswith(F.ltrim(text, F.lit(" \t\r\n")), F.lit("{"))
+    return F.when(is_object & (F.try_variant_get(parsed, "$[1]", "bigint") == check), F.try_variant_get(parsed, "$[0]", "variant"))
 
 
 def doc_field(doc: Column, path: str, type_name: str) -> Column:

@@ -19,13 +19,14 @@ def _pick_greatest(df: DataFrame, key: str, order: list[str], cols: list[str], c
     return agg.select(key, *[F.col(f"_p.{c}").alias(c) for c in fields], count_name)
 
 
-def current_snapshot(dim: DataFrame) -> DataFrame:
+SNAPSHOT_COLUMNS = ("track_name", "popularity", "album_id", "album_name", "primary_artist_id",
+                    "effective_start_timestamp", "row_hash", "all_artist_ids")
+
+
+def current_snapshot(dim: DataFrame, columns: tuple[str, ...] = SNAPSHOT_COLUMNS) -> DataFrame:
     """One current row per track (greatest version, then sk) and how many it had."""
-    cols = ["track_name", "popularity", "album_id", "album_name", "primary_artist_id",
-            "effective_start_timestamp", "row_hash", "all_artist_ids"]
-    picked = _pick_greatest(dim.where(F.col("is_current_flag")), "track_id",
-                            ["version_number", "track_sk"], cols, "current_rows")
-    return picked
+    return _pick_greatest(dim.where(F.col("is_current_flag")), "track_id",
+                          ["version_number", "track_sk"], list(columns), "current_rows")
 
 
 def as_of(dim: DataFrame, at: dt.datetime) -> DataFrame:

@@ -7,8 +7,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chronotrack.operators import approx, checks, dimension_reports as reports
+from chronotrack.operators import approx, artist_network, checks, dimension_reports as reports, relinking, version_patterns
 from chronotrack.plans.tables import Tables
+from chronotrack.session import checkpoint_root
 
 AS_OF_INSTANT = dt.datetime(2023, 12, 1)
 WINDOW_FROM = dt.datetime(2023, 11, 1)
@@ -70,3 +71,22 @@ def dimension_invariant_violations(spark: SparkSession, tables_dir: str) -> Data
 
 def approx_version_lifetime_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx.lifetime_quantiles(Tables(spark, tables_dir).track_dim)
+
+
+def version_survival(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return version_patterns.version_survival(Tables(spark, tables_dir).track_dim)
+
+
+def flapping_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return version_patterns.flapping_tracks(Tables(spark, tables_dir).track_dim)
+
+
+def relinked_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    checkpoint_root(spark)
+    return relinking.relinked_tracks(t.catalog_notices, t.track_dim)
+
+
+def artist_influence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    checkpoint_root(spark)
+    return artist_network.artist_influence(Tables(spark, tables_dir).track_dim)

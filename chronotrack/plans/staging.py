@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chronotrack.operators import approx, profile, scd2, staging_reports as sr
+from chronotrack.operators import approx, profile, returning, scd2, staging_reports as sr, timeline
 from chronotrack.functions.json import key_text
 from chronotrack.operators.flatten import artist_arrays, flatten_tracks
 from chronotrack.operators.latest import latest_per_key
 from chronotrack.operators.timeutil import seconds_between
 from chronotrack.plans.tables import Tables
+from chronotrack.session import scratch_dir
 from chronotrack.spec import DIM_ATTRIBUTE_COLUMNS
 
 
@@ -170,3 +171,14 @@ def unhashed_attribute_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def staged_field_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile.field_profile(Tables(spark, tables_dir).track_staging)
+
+
+def record_at_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return timeline.record_at_load(t.track_staging, t.track_dim)
+
+
+def returning_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store one summary per load day, then compare the days by their summaries alone."""
+    summaries = returning.add_days(Tables(spark, tables_dir).track_staging, f"{scratch_dir(spark, 'load-days')}/day_tracks")
+    return returning.returning_tracks(summaries)

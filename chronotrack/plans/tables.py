@@ -45,3 +45,7 @@ class Tables:
     @property
     def track_dim(self) -> DataFrame:
         return self._t("track_dim")
+
+    @property
+    def catalog_notices(self) -> DataFrame:
+        return self._t("catalog_notices")
