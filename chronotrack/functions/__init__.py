@@ -3,12 +3,12 @@
 from chronotrack.functions.dates import release_date, release_date_form
 from chronotrack.functions.hashing import row_hash
 from chronotrack.functions.json import (
-    doc_field, json_state, key_text, parse_document, parse_single_object, single_object_or_null,
+    doc_field, json_state, key_text, object_fields, parse_document,
 )
 from chronotrack.functions.stamps import format_stamp, landing_path, stamp_of_path, stamp_to_timestamp
 
 __all__ = [
     "doc_field", "format_stamp", "json_state", "key_text", "landing_path", "parse_document",
-    "parse_single_object", "release_date", "release_date_form", "row_hash",
-    "single_object_or_null", "stamp_of_path", "stamp_to_timestamp",
+    "release_date", "release_date_form", "row_hash",
+    "stamp_of_path", "stamp_to_timestamp",
 ]

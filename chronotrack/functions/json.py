@@ -22,6 +22,11 @@ def parse_document(text: Column) -> Column:
     return F.when(is_object & (F.try_variant_get(parsed, "$[1]", "bigint") == check), F.try_variant_get(parsed, "$[0]", "variant"))
 
 
+def object_fields(value: Column) -> Column:
+    """The fields of a variant that is an object, NULL for any other value."""
+    return F.try_variant_get(value, "$", "map<string,variant>")
+
+
 def doc_field(doc: Column, path: str, type_name: str) -> Column:
     """Typed field of a document; absent keys, JSON null and failed casts give NULL."""
     return F.try_variant_get(doc, path, type_name)

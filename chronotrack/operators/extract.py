@@ -6,6 +6,9 @@ fields and the album's popularity onto every track, and lands the tracks. Here
 the three kinds of response are tables of captured bodies, joined on
 ``(page_id, album_id)``; when a capture repeats, the greatest ``capture_id`` is
 the one the job saw.
+
+An element of a track page's items that isn't an object is no track: it is passed over everywhere,
+and the others keep their positions.
 """
 
 from __future__ import annotations
@@ -13,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chronotrack.functions.json import doc_field, json_state, parse_document
+from chronotrack.functions.json import doc_field, json_state, object_fields, parse_document
 from chronotrack.spec import ALBUM_LIMIT
 
 RESPONSE_KEYS = ["page_id", "album_id"]
@@ -81,12 +84,17 @@ def album_fields(details: DataFrame) -> DataFrame:
     )
 
 
+def track_elements(doc: Column) -> Column:
+    """The tracks of a parsed track page."""
+    return F.filter(F.try_variant_get(doc, "$.items", "array<variant>"), lambda item: object_fields(item).isNotNull())
+
+
 def track_items(track_pages: DataFrame) -> DataFrame:
     """One row per element of ``$.items`` of every track page that is one JSON object."""
     parsed = track_pages.select("capture_id", "page_id", "album_id", parse_document(F.col("body")).alias("_doc"))
     items = F.try_variant_get(F.col("_doc"), "$.items", "array<variant>")
     exploded = parsed.select("capture_id", "page_id", "album_id",
-                             F.posexplode(items).alias("track_pos", "_item"))
+                             F.posexplode(items).alias("track_pos", "_item")).where(object_fields(F.col("_item")).isNotNull())
     return exploded.select("capture_id", "page_id", "album_id",
                            F.col("track_pos").cast("int").alias("track_pos"), *item_columns(F.col("_item")))
 
@@ -112,7 +120,7 @@ def page_shapes(track_pages: DataFrame) -> DataFrame:
     parsed = track_pages.select("capture_id", "page_id", "album_id",
                                 parse_document(F.col("body")).alias("_doc")).where(F.col("_doc").isNotNull())
     doc = F.col("_doc")
-    items = F.try_variant_get(doc, "$.items", "array<variant>")
+    items = track_elements(doc)
     return parsed.select("capture_id", "page_id", "album_id",
                          doc_field(doc, "$.total", "int").alias("total"),
                          json_state(doc, "$.next").alias("next_state"),
@@ -184,7 +192,7 @@ def enriched_items(pages: DataFrame, details: DataFrame, track_pages: DataFrame,
     j = fetched_responses(pages, details, track_pages, limit).withColumn("_failed", failed).where(~F.col("_failed"))
     items = F.try_variant_get(F.col("_tracks"), "$.items", "array<variant>")
     exploded = j.select("page_id", "batch_ts", "album_pos", "album_id", "_detail",
-                        F.posexplode(items).alias("track_pos", "_item"))
+                        F.posexplode(items).alias("track_pos", "_item")).where(object_fields(F.col("_item")).isNotNull())
     detail = F.col("_detail")
     pop, _ = popularity_value(detail)
     return exploded.select(
@@ -223,7 +231,7 @@ def enriched_documents(pages: DataFrame, details: DataFrame, track_pages: DataFr
     ``popularity`` the album's popularity, replacing any the item carried.
     """
     e = enriched_items(pages, details, track_pages, limit)
-    kept = F.map_filter(F.col("_item").cast("map<string,variant>"), lambda k, v: ~k.isin("album", "popularity"))
+    kept = F.map_filter(object_fields(F.col("_item")), lambda k, v: ~k.isin("album", "popularity"))
     album = F.to_variant_object(F.struct(
         F.col("detail_album_id").alias("id"), F.col("album_name").alias("name"),
         F.col("album_release_date_text").alias("release_date"), F.col("album_type").alias("album_type")))
@@ -243,7 +251,7 @@ def run_report(pages: DataFrame, details: DataFrame, track_pages: DataFrame,
     runs = pages.select("page_id", "batch_ts",
                         F.least(F.coalesce(F.array_size(items), F.lit(0)), F.lit(limit)).cast("int")
                         .alias("albums_found"), items.isNull().alias("_unreadable"))
-    fetched = F.coalesce(F.array_size(F.try_variant_get(F.col("_tracks"), "$.items", "array<variant>")), F.lit(0))
+    fetched = F.coalesce(F.array_size(track_elements(F.col("_tracks"))), F.lit(0))
     per_run = fetched_responses(pages, details, track_pages, limit).groupBy("page_id").agg(
         F.max(F.col("reason").isNotNull()).alias("_failed"), F.sum(fetched).alias("tracks_fetched"))
     j = runs.join(per_run, "page_id", "left").withColumn("_failed", F.col("_unreadable") | F.coalesce("_failed", F.lit(False)))

@@ -7,6 +7,8 @@ upper bits, position in the lower 33), the result is checkpointed so the range
 boundaries cannot move between jobs, and each partition's offset is the running
 total of the row counts of the partitions before it. Only one row per partition
 is exchanged for the offsets.
+
+Where the caller knows that there are few rows, one task numbers them in a single window.
 """
 
 from __future__ import annotations
@@ -18,11 +20,19 @@ from pyspark.sql import functions as F
 from chronotrack.session import checkpoint_root
 
 _LOW_BITS = 33
+# Up to this many rows are numbered by one task.
+FEW_ROWS = 100_000
 
 
 def assign_keys(rows: DataFrame, order_by: list[str], start_after: Column | int, sk: str = "track_sk",
-                partitions: int | None = None) -> DataFrame:
-    """Number ``rows`` start_after + 1, + 2, ... in ``order_by`` order, without gaps."""
+                partitions: int | None = None, count: int | None = None) -> DataFrame:
+    """Number ``rows`` start_after + 1, + 2, ... in ``order_by`` order, without gaps.
+
+    With a known ``count`` of at most FEW_ROWS nothing is stored, so ``order_by`` must then leave no ties.
+    """
+    base = start_after if isinstance(start_after, Column) else F.lit(start_after)
+    if count is not None and count <= FEW_ROWS:
+        return rows.withColumn(sk, (base + F.row_number().over(Window.orderBy(*order_by))).cast("long"))
     spark = rows.sparkSession
     checkpoint_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -42,7 +52,6 @@ def assign_keys(rows: DataFrame, order_by: list[str], start_after: Column | int,
         "_part",
         (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))).alias("_offset"),
     ).fillna(0, subset=["_offset"])
-    base = start_after if isinstance(start_after, Column) else F.lit(start_after)
     keyed = ranged.join(F.broadcast(offsets), "_part")
     return keyed.withColumn(sk, (base + F.col("_offset") + F.col("_pos") + 1).cast("long")).drop(
         "_mid", "_part", "_pos", "_offset")

@@ -103,29 +103,34 @@ class MergeResult(NamedTuple):
     history: DataFrame        # every closed row after the merge
 
 
-def open_versions(dim: DataFrame, changes: DataFrame) -> DataFrame:
-    """Version-opening rows of ``changes`` (one row per track and loaded_at).
+def judge_changes(dim: DataFrame, changes: DataFrame) -> DataFrame:
+    """What becomes of every row of ``changes`` (one row per track and loaded_at) when applied in time order.
 
-    Returns the opening rows with ``version_number``, their end (the next opening
-    row's start) and ``close_current_at`` on the first opener of a track that had
-    a current row.
+    Adds ``label`` (new, changed, unchanged or stale, against the track's state at that time), ``opens`` (it opens a
+    version), and for those ``version_number``, their end (the next opening row's start) and
+    ``close_current_at`` on the first one of a track that had a current row.
     """
-    cur = current_summary(dim)
-    joined = changes.join(cur, "track_id", "left")
-    live = joined.where(F.col("current_start").isNull() | (F.col("loaded_at") > F.col("current_start")))
     by_time = Window.partitionBy("track_id").orderBy("loaded_at")
-    previous = F.coalesce(F.lag("row_hash").over(by_time), F.col("current_hash"))
-    marked = live.withColumn("_previous", previous)
-    openers = marked.where(F.col("_previous").isNull() | (F.col("row_hash") != F.col("_previous")))
-    k = F.row_number().over(by_time)
-    return (openers
-            .withColumn("_k", k)
-            .withColumn("effective_end_timestamp", F.lead("loaded_at").over(by_time))
-            .withColumn("version_number",
-                        F.when(F.col("current_rows").isNull(), F.col("_k"))
-                        .otherwise(F.col("current_version") + F.col("_k")).cast("int"))
+    live = F.col("current_start").isNull() | (F.col("loaded_at") > F.col("current_start"))
+    joined = changes.join(current_summary(dim), "track_id", "left").withColumn("_live", live)
+    before = F.lag("row_hash").over(Window.partitionBy("track_id", "_live").orderBy("loaded_at"))
+    seen = joined.withColumn("_previous", F.coalesce(F.when(F.col("_live"), before), F.col("current_hash")))
+    label = label_column(F.col("_previous").isNotNull() | F.col("current_rows").isNotNull(), F.lit(True),
+                         F.col("row_hash") == F.col("_previous"), ~F.col("_live"))
+    marked = seen.withColumn("label", label).withColumn("opens", F.col("label").isin("new", "changed"))
+    k = F.count_if("opens").over(by_time.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    later = by_time.rowsBetween(1, Window.unboundedFollowing)
+    return (marked.withColumn("_k", k)
+            .withColumn("effective_end_timestamp", F.min(F.when(F.col("opens"), F.col("loaded_at"))).over(later))
+            .withColumn("version_number", (F.coalesce("current_version", F.when(F.col("current_rows").isNull(), F.lit(0))) + F.col("_k"))
+                        .cast("int"))
             .withColumn("close_current_at",
-                        F.when((F.col("_k") == 1) & F.col("current_rows").isNotNull(), F.col("loaded_at"))))
+                        F.when(F.col("opens") & (F.col("_k") == 1) & F.col("current_rows").isNotNull(), F.col("loaded_at"))))
+
+
+def open_versions(dim: DataFrame, changes: DataFrame) -> DataFrame:
+    """The rows of ``changes`` that open a version."""
+    return judge_changes(dim, changes).where("opens")
 
 
 def apply_changes(dim: DataFrame, changes: DataFrame, run_ts: dt.datetime | None = None,
@@ -136,10 +141,14 @@ def apply_changes(dim: DataFrame, changes: DataFrame, run_ts: dt.datetime | None
     history to pass through); new surrogate keys continue after ``start_after``,
     by default the greatest key in ``dim``.
     """
-    run_ts = run_ts or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    stamp = ntz_literal(run_ts)
     dim = conform(dim)
-    openers = open_versions(dim, changes.select(*CHANGE_COLUMNS))
+    return apply_openers(dim, open_versions(dim, changes.select(*CHANGE_COLUMNS)), run_ts, start_after)
+
+
+def apply_openers(dim: DataFrame, openers: DataFrame, run_ts: dt.datetime | None = None, start_after: int | None = None,
+                  count: int | None = None) -> MergeResult:
+    """Apply version-opening rows. Few of them, if their ``count`` is known, are numbered without a range shuffle."""
+    stamp = ntz_literal(run_ts or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
     new_rows = openers.select(
         "track_id", *DIM_ATTRIBUTE_COLUMNS, "row_hash",
         F.col("loaded_at").alias("effective_start_timestamp"),
@@ -151,7 +160,7 @@ def apply_changes(dim: DataFrame, changes: DataFrame, run_ts: dt.datetime | None
         dim.agg(F.coalesce(F.max("track_sk"), F.lit(0)).alias("m")).scalar()
     # Keys are assigned over a checkpoint, so the opening rows are computed once;
     # the closing times below are read back from it.
-    keyed = assign_keys(new_rows, ["effective_start_timestamp", "track_id"], max_sk)
+    keyed = assign_keys(new_rows, ["effective_start_timestamp", "track_id"], max_sk, count=count)
     inserted = conform(keyed)
 
     closes = keyed.where(F.col("close_current_at").isNotNull()).select("track_id", "close_current_at")

@@ -8,18 +8,21 @@ stores from the given tables (read, never written) and return what they wrote.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chronotrack.functions.json import key_text
-from chronotrack.operators import checks, extract, landing, scd2
+from chronotrack.operators import checks, extract, landing, scd2, timeline
+from chronotrack.operators.album_history import album_history
+from chronotrack.operators.details import credit_history, refresh_details
 from chronotrack.operators.late_batches import retell_history
 from chronotrack.operators.rewrite_cost import rewrite_cost
 from chronotrack.plans.tables import Tables
 from chronotrack.session import scratch_dir
 from chronotrack.sources.fs import FileSystem
-from chronotrack.sources.landing_writer import land_runs, read_landing
+from chronotrack.sources.landing_writer import land_runs, landing_file, read_landing
 from chronotrack.sources.staging import StagingStore
 from chronotrack.sources.store import DimensionStore
 from chronotrack.spec import ALBUM_LIMIT, DIM_COLUMNS
@@ -32,9 +35,11 @@ def _now() -> dt.datetime:
 # ---------------------------------------------------------------- merge
 
 def merge_staging_job(dim_store: DimensionStore, staging_store: StagingStore,
-                      run_ts: dt.datetime | None = None, info: dict | None = None) -> dict:
+                      run_ts: dt.datetime | None = None, info: dict | None = None, through: int | None = None) -> dict:
     """Merge everything in staging into the dimension, then empty staging.
 
+    With ``through``, only staging parts up to that one are merged; later ones stay pending.
+
     Steps: collapse staging to the latest document per track, apply it to the
     current rows of the buckets those tracks live in, commit one new generation
     (atomic), and only then mark the merged staging parts consumed. The generation
@@ -43,7 +48,7 @@ def merge_staging_job(dim_store: DimensionStore, staging_store: StagingStore,
     """
     run_ts = run_ts or _now()
     finish_reset(dim_store, staging_store)
-    through = staging_store.newest()
+    through = staging_store.newest() if through is None else through
     incoming = scd2.incoming_latest(staging_store.read(through))
     report = dim_store.merge(incoming.select(*scd2.CHANGE_COLUMNS), run_ts,
                              info={"run_ts": run_ts.isoformat(), **(info or {}),
@@ -68,6 +73,29 @@ def scd2_merge_staging(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dim_store.read()
 
 
+def refresh_untracked_details(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge staging, and bring album and artist details of unchanged tracks up to date, in one generation."""
+    t, work = Tables(spark, tables_dir), scratch_dir(spark, "refresh")
+    dim_store = DimensionStore(spark, f"{work}/track_dim", seed=t.track_dim)
+    staging_store = StagingStore(spark, f"{work}/track_staging", seed=t.track_staging)
+    finish_reset(dim_store, staging_store)
+    through = staging_store.newest()
+    incoming = scd2.incoming_latest(staging_store.read(through)).checkpoint()
+    dim = dim_store.read()
+    merged = scd2.apply_changes(dim, incoming).dimension
+    dim_store.write_full(refresh_details(merged, scd2.classify(dim, incoming), incoming),
+                         info={"source": "refresh", "staged": {"store": staging_store.root, "through": through}})
+    staging_store.reset(through)
+    return dim_store.read()
+
+
+def artist_credit_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Who was credited on each track and when, written as a table."""
+    folder = f"{scratch_dir(spark, 'credits')}/artist_credits"
+    credit_history(Tables(spark, tables_dir).track_staging).write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
 def sequential_batch_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Staging applied batch by batch in load order, in one pass (see scd2)."""
     t = Tables(spark, tables_dir)
@@ -187,30 +215,32 @@ def land_run_files(spark: SparkSession, tables_dir: str, limit: int = ALBUM_LIMI
     return listing
 
 
-def daily_run(spark: SparkSession, run: dict, landing_root: str, dim_store: DimensionStore,
-              staging_store: StagingStore, rejects_root: str, merged: set) -> None:
-    """Load and merge one landed run: its file into staging, staging into the dimension.
+def load_landed_runs(spark: SparkSession, runs: list[dict], landing_root: str, staging_store: StagingStore,
+                     rejects_dir: str) -> None:
+    """Load the landed files of several runs at once, each into a staging part of its own.
 
-    ``run`` is a row of the run report (page_id, batch_ts, status, counts). A run in
-    ``merged`` (its page_id recorded in a generation marker) is skipped, so a rerun
-    after a stop resumes where it stopped.
+    ``runs`` are rows of the run report, in the order in which they are to be merged. Files with a bad line are
+    skipped whole and listed in ``rejects_dir``.
     """
-    if run["status"] != "landed" or run["page_id"] in merged:
-        return
-    stamp = run["batch_ts"].strftime("%Y%m%d_%H%M%S")
-    lines = read_landing(spark, landing_root, stamp)
-    rejects = f"{rejects_root}/run={run['page_id']}"
-    if not staging_store.pending_parts():
-        load_landed_job(lines, staging_store, rejects, run_ts=run["batch_ts"])
-    merge_staging_job(dim_store, staging_store, run_ts=_now(), info={"page_id": run["page_id"]})
+    files = {landing_file(run["batch_ts"]): i for i, run in enumerate(runs)}
+    # One row per run, as in the run report.
+    order = spark.createDataFrame([(path, i, runs[i]["batch_ts"]) for path, i in files.items()],
+                                  "file_path string, part int, batch_ts timestamp_ntz")
+    lines = read_landing(spark, landing_root).join(F.broadcast(order), "file_path")
+    landing.rejected_files(lines).write.parquet(rejects_dir)
+    accepted = landing.load_accepted(lines, spark.read.parquet(rejects_dir)).select("source_file", "raw")
+    staged = accepted.join(F.broadcast(order.withColumnRenamed("file_path", "source_file")), "source_file")
+    staging_store.append_parts(staged.select("raw", "source_file", F.col("batch_ts").alias("loaded_at"), "part"),
+                               [{"page_id": run["page_id"]} for run in runs])
 
 
 def run_catalog(spark: SparkSession, t: Tables, work: str, limit: int = ALBUM_LIMIT) -> DimensionStore:
     """Every captured run in batch_ts order, each landed, loaded and merged in turn.
 
-    All runs' files are landed by one job (existing files are kept); then each
-    run is loaded and merged on its own, one committed generation per run. Run
-    again on the same ``work`` folder, it skips what is already done.
+    All runs' files are landed by one job (existing files are kept) and loaded by another, into one staging part per
+    run. Then each run is merged on its own, one committed generation per run, which empties its part. The starting
+    dimension is first written in buckets, so merges read only those they need. Run again on the same ``work``
+    folder, it skips what is already done.
     """
     landing_root = f"{work}/landing"
     dim_store = DimensionStore(spark, f"{work}/track_dim", seed=t.track_dim)
@@ -219,37 +249,65 @@ def run_catalog(spark: SparkSession, t: Tables, work: str, limit: int = ALBUM_LI
     land_runs(docs, landing_root, skip_existing=True)
     report = extract.run_report(t.release_pages, t.album_details, t.album_track_pages, limit)
     # One row per run: the schedule is metadata and drives the loop.
-    runs = [r.asDict() for r in report.orderBy("batch_ts", "page_id").collect()]
+    runs = [r.asDict() for r in report.where("status = 'landed'").orderBy("batch_ts", "page_id").collect()]
+    if dim_store.latest() is None:
+        dim_store.write_full(t.track_dim, info={"source": "start"})
     finish_reset(dim_store, staging_store)
-    merged = {dim_store.meta(n).get("page_id") for n in dim_store.committed()}
-    for run in runs:
-        daily_run(spark, run, landing_root, dim_store, staging_store, f"{work}/rejected", merged)
+    staged = {staging_store.part_info(n).get("page_id") for n in staging_store.parts()}
+    if missing := [run for run in runs if run["page_id"] not in staged]:
+        load_landed_runs(spark, missing, landing_root, staging_store, f"{work}/rejected-{uuid.uuid4().hex[:12]}")
+    for part in staging_store.pending_parts():
+        merge_staging_job(dim_store, staging_store, info=staging_store.part_info(part), through=part)
     return dim_store
 
 
-def run_outcomes(report: DataFrame, dim_store: DimensionStore) -> DataFrame:
+def run_outcomes(report: DataFrame, dim: DataFrame, documents: DataFrame) -> DataFrame:
     """The run report with how each run's merge treated its tracks.
 
-    Counts come from the commit markers, so each run is recorded once, with its merge.
+    One pass labels the documents of all runs against the state their run found, as merges one by one would.
     """
-    spark = report.sparkSession
-    merged = [(m["page_id"], *(m["counts"][label] for label in scd2.LABELS))
-              for m in map(dim_store.meta, dim_store.committed()) if m.get("page_id") is not None]
-    counts = spark.createDataFrame(merged, "page_id long, " + ", ".join(f"{label}_tracks long" for label in scd2.LABELS))
-    return report.join(counts, "page_id", "left").select(
-        "page_id", "batch_ts", "albums_found", "tracks_fetched", "status", "new_tracks", "changed_tracks",
-        "unchanged_tracks", "stale_tracks", "absent_tracks")
+    staged = documents.select("raw", F.lit("").alias("source_file"), F.col("batch_ts").alias("loaded_at"))
+    judged = scd2.judge_changes(dim, scd2.incoming_batches(staged).select(*scd2.CHANGE_COLUMNS))
+    names = {label: f"{label}_tracks" for label in scd2.LABELS}
+    counts = judged.groupBy(F.col("loaded_at").alias("batch_ts")).agg(
+        *[F.count_if(F.col("label") == label).alias(name) for label, name in names.items() if label != "absent"])
+    # The window runs over one row per run.
+    before = F.sum("new_tracks").over(Window.orderBy("batch_ts", "page_id").rowsBetween(Window.unboundedPreceding, -1))
+    known = dim.where("is_current_flag").agg(F.count_distinct("track_id")).scalar() + F.coalesce(before, F.lit(0))
+    landed = F.col("status") == "landed"
+    counted = report.join(counts, "batch_ts", "left").withColumn("absent_tracks", known - F.col("changed_tracks")
+                                                                 - F.col("unchanged_tracks") - F.col("stale_tracks"))
+    # Tracks without an id are fetched but not merged.
+    absent = F.coalesce("absent_tracks", known)
+    return counted.withColumn("absent_tracks", absent).select(
+        "page_id", "batch_ts", "albums_found", "tracks_fetched", "status",
+        *[F.when(landed, F.coalesce(names[label], F.lit(0))).cast("long").alias(names[label])
+          for label in ("new", "changed", "unchanged", "stale", "absent")])
 
 
 def daily_run_outcomes(spark: SparkSession, tables_dir: str, limit: int = ALBUM_LIMIT) -> DataFrame:
-    """Run the daily job for every captured run and write what each run did as a table."""
+    """What the daily job does in every captured run, written as a table."""
     t, work = Tables(spark, tables_dir), scratch_dir(spark, "daily")
-    dim_store = run_catalog(spark, t, work, limit)
-    report = extract.run_report(t.release_pages, t.album_details, t.album_track_pages, limit)
-    run_outcomes(report, dim_store).write.parquet(f"{work}/run_outcomes")
+    responses = t.release_pages, t.album_details, t.album_track_pages
+    outcomes = run_outcomes(extract.run_report(*responses, limit), t.track_dim, extract.enriched_documents(*responses, limit))
+    outcomes.write.parquet(f"{work}/run_outcomes")
     return spark.read.parquet(f"{work}/run_outcomes")
 
 
+def catalog_history(t: Tables, limit: int = ALBUM_LIMIT) -> DataFrame:
+    """The dimension that all captured runs leave, from one pass over their documents."""
+    docs = extract.enriched_documents(t.release_pages, t.album_details, t.album_track_pages, limit)
+    staged = docs.select("raw", F.lit("").alias("source_file"), F.col("batch_ts").alias("loaded_at"))
+    return scd2.replay_batches(t.track_dim, staged).dimension
+
+
+def track_album_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One timeline of every track's and its album's versions, written as a table."""
+    t, folder = Tables(spark, tables_dir), f"{scratch_dir(spark, 'timeline')}/track_album_timeline"
+    timeline.track_album_timeline(catalog_history(t), album_history(t.album_details)).write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
 def daily_catalog_run(spark: SparkSession, tables_dir: str, limit: int = ALBUM_LIMIT) -> DataFrame:
     """The whole daily job over every captured run; returns the final dimension."""
     return run_catalog(spark, Tables(spark, tables_dir), scratch_dir(spark, "daily"), limit).read()

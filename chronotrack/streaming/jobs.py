@@ -55,7 +55,7 @@ def staging_stream(spark: SparkSession, folder: str, name_glob: str = "*.parquet
     return parquet_stream(spark, folder, STAGING_SCHEMA, name_glob, max_files)
 
 
-def _run(stream_writer, checkpoint: str) -> StreamingQuery:
+def run_to_end(stream_writer, checkpoint: str) -> StreamingQuery:
     q = stream_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     q.awaitTermination()
     if q.exception() is not None:
@@ -69,7 +69,7 @@ def run_rejected_files(lines: DataFrame, rejects: BatchSink, checkpoint: str) ->
         name = stream_batch(batch.sparkSession, checkpoint, batch_id)
         if not rejects.done(name):
             rejects.write(name, landing.rejected_files(batch))
-    return _run(lines.writeStream.foreachBatch(judge), checkpoint)
+    return run_to_end(lines.writeStream.foreachBatch(judge), checkpoint)
 
 
 def run_staging_append(lines: DataFrame, staged: BatchSink, rejects: BatchSink, checkpoint: str) -> StreamingQuery:
@@ -86,7 +86,7 @@ def run_staging_append(lines: DataFrame, staged: BatchSink, rejects: BatchSink,
             staged.write(name, landing.load_accepted(batch, rejected))
         finally:
             batch.unpersist()
-    return _run(lines.writeStream.foreachBatch(load), checkpoint)
+    return run_to_end(lines.writeStream.foreachBatch(load), checkpoint)
 
 
 def run_incremental_ingest(lines: DataFrame, dim_store: DimensionStore, rejects: BatchSink,
@@ -111,7 +111,7 @@ def run_incremental_ingest(lines: DataFrame, dim_store: DimensionStore, rejects:
                             dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), info={"batch": name})
         finally:
             batch.unpersist()
-    return _run(lines.writeStream.foreachBatch(apply), checkpoint)
+    return run_to_end(lines.writeStream.foreachBatch(apply), checkpoint)
 
 
 LATEST_SCHEMA = T.StructType([
@@ -124,15 +124,21 @@ STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
+MERGE_SESSIONS_EARLY = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
+
+
 @contextmanager
-def disk_state(spark: SparkSession) -> Iterator[None]:
+def disk_state(spark: SparkSession, **more: str) -> Iterator[None]:
     """Streams started inside keep their state on disk; an existing checkpoint stays with its own store."""
-    before = spark.conf.get(STATE_STORE)
-    spark.conf.set(STATE_STORE, DISK_STATE_STORE)
+    settings = {STATE_STORE: DISK_STATE_STORE, **more}
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(STATE_STORE, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def run_latest_per_track(staging: DataFrame, sink: BatchSink, checkpoint: str, compact_after: int = 50) -> StreamingQuery:
@@ -156,7 +162,7 @@ def run_latest_per_track(staging: DataFrame, sink: BatchSink, checkpoint: str, c
         if len(sink.live()) > compact_after:
             sink.compact(latest_rows(sink, "track_id"))
     with disk_state(staging.sparkSession):
-        return _run(out.writeStream.outputMode("update").foreachBatch(upsert), checkpoint)
+        return run_to_end(out.writeStream.outputMode("update").foreachBatch(upsert), checkpoint)
 
 
 def latest_rows(sink: BatchSink, key: str) -> DataFrame:
@@ -215,7 +221,7 @@ def run_daily_load_counts(staging: DataFrame, facts: BatchSink, closed: BatchSin
             wanted = [dt.date.fromisoformat(d) for d in ready]
             closed.write(name, daily_counts(facts.read().where(F.col("day").isin(wanted))),
                          info={"days": ready})
-    return _run(staging.writeStream.foreachBatch(add), checkpoint)
+    return run_to_end(staging.writeStream.foreachBatch(add), checkpoint)
 
 
 RUN_SCHEMA = T.StructType([
@@ -231,4 +237,30 @@ def run_run_counts(pages: DataFrame, details: DataFrame, track_pages: DataFrame,
         name = stream_batch(batch.sparkSession, checkpoint, batch_id)
         if not sink.done(name):
             sink.write(name, extract.run_report(batch, details, track_pages))
-    return _run(pages.writeStream.foreachBatch(report), checkpoint)
+    return run_to_end(pages.writeStream.foreachBatch(report), checkpoint)
+
+
+SESSION_SCHEMA = T.StructType([
+    T.StructField("session_start", T.TimestampNTZType()), T.StructField("session_end", T.TimestampNTZType()),
+    T.StructField("files", T.LongType()), T.StructField("rows", T.LongType())])
+
+
+def run_load_sessions(staging: DataFrame, sink: BatchSink, checkpoint: str, gap_minutes: int = 30) -> StreamingQuery:
+    """Bursts of staging loads, at most ``gap_minutes`` apart, as they arrive.
+
+    No row is too late: the state keeps every session, one row with its file names, and a late row can
+    join two of them. Each batch writes all sessions anew, and readers see the newest batch only.
+    """
+    # Loads exactly the gap apart still belong together.
+    session = F.session_window("loaded_at", f"{gap_minutes} minutes 1 microsecond")
+    # Session windows on a stream need a key beside them. All rows share this one, so they are merged before the shuffle.
+    sessions = staging.groupBy(session, F.col("loaded_at").isNull()).agg(
+        F.min("loaded_at").alias("session_start"), F.max("loaded_at").alias("session_end"),
+        F.size(F.collect_set("source_file")).alias("files"), F.count(F.lit(1)).alias("rows"))
+
+    def replace(batch: DataFrame, batch_id: int) -> None:
+        name = stream_batch(batch.sparkSession, checkpoint, batch_id)
+        if not sink.done(name):
+            sink.write(name, batch, info={"compacted": True})
+    with disk_state(staging.sparkSession, **{MERGE_SESSIONS_EARLY: "true"}):
+        return run_to_end(sessions.writeStream.outputMode("complete").foreachBatch(replace), checkpoint)
