@@ -21,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
+from chronotrack.llm.tables import stored
 from chronotrack.llm.words import PLAIN_WORDS, groups, hash_runs, hash_words, text_buffer
 from chronotrack.session import load_table
 
@@ -60,13 +61,13 @@ class Fingerprints:
         raw, offsets = text_buffer(pa.array(texts, pa.large_string()))
         words, at = hash_words(raw, offsets, PLAIN_WORDS)
         self.ids, self.items, self.short = ids, [], defaultdict(dict)
-        places = defaultdict(list)
+        places: dict[int, dict[int, list]] = defaultdict(dict)  # of each kept run: by item
         for i, (x, y) in enumerate(zip(at[:-1], at[1:])):
             item = words[x:y]
             self.items.append(item)
             if len(item) >= WINDOW_WORDS:
                 for q, h in zip(*(v.tolist() for v in kept_runs(item))):
-                    places[h].append((i, q))
+                    places[h].setdefault(i, []).append(q)
             elif len(item):
                 self.short[len(item)].setdefault(int(hash_runs(item, len(item))[0]), []).append(i)
         self.places = dict(places)
@@ -93,27 +94,46 @@ def _equal_stretch(a: np.ndarray, b: np.ndarray, start: int) -> int:
     return n
 
 
+def _extended(text: np.ndarray, held: np.ndarray, start: int, hits: list) -> Iterator[tuple[int, int]]:
+    """Hits on equal runs extended to whole shared spans; each span once."""
+    reached: dict[int, int] = {}
+    for p, places in hits:
+        p -= start
+        for q in places:
+            if reached.get(p - q, -1) >= p + RUN_WORDS:
+                continue
+            right = _equal_stretch(text[p:], held[q:], 0)
+            left = _equal_stretch(text[:p][::-1], held[:q][::-1], 0)
+            reached[p - q] = p + right
+            if left + right >= WINDOW_WORDS:
+                yield p - left, p + right
+
+
+def _common_windows(text: np.ndarray, held: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Spans of the text in which every window is one of the item's."""
+    found = np.flatnonzero(np.isin(hash_runs(text, WINDOW_WORDS), hash_runs(held, WINDOW_WORDS)))
+    for run in np.split(found, np.flatnonzero(np.diff(found) > 1) + 1) if len(found) else ():
+        yield int(run[0]), int(run[-1]) + WINDOW_WORDS
+
+
 def find_spans(words: np.ndarray, at: np.ndarray, bench: Fingerprints) -> dict[int, list[tuple[int, int, int]]]:
     """Per text the (start, end, item) spans of its words that lie in benchmark windows."""
     spans: dict[int, list] = defaultdict(list)
     places, hashes = kept_runs(words)
     chosen = _known(hashes, bench.hashes)
     texts = np.searchsorted(at, places[chosen], side="right") - 1
-    reached: dict[tuple, int] = {}
+    met: dict[tuple[int, int], list] = defaultdict(list)
     for p, h, d in zip(places[chosen].tolist(), hashes[chosen].tolist(), texts.tolist()):
-        low, high = int(at[d]), int(at[d + 1])
-        if p + RUN_WORDS > high:
-            continue
-        for item, q in bench.places[h]:
-            diagonal = (d, item, p - q)
-            if reached.get(diagonal, -1) >= p + RUN_WORDS:
-                continue
-            held = bench.items[item]
-            right = _equal_stretch(words[p:high], held[q:], 0)
-            left = _equal_stretch(words[low:p][::-1], held[:q][::-1], 0)
-            reached[diagonal] = p + right
-            if left + right >= WINDOW_WORDS:
-                spans[d].append((p - left - low, p + right - low, item))
+        if p + RUN_WORDS <= at[d + 1]:
+            for item, held in bench.places[h].items():
+                met[d, item].append((p, held))
+    for (d, item), hits in met.items():
+        text, held = words[at[d]:at[d + 1]], bench.items[item]
+        # Passages that repeat themselves meet in very many ways.
+        if sum(len(places) for _, places in hits) > len(text) + len(held):
+            spans[d].extend((*span, item) for span in _common_windows(text, held))
+        else:
+            spans[d].extend((*span, item) for span in _extended(text, held, int(at[d]), hits))
     for n, (short_hashes, found) in bench.short.items():
         runs = hash_runs(words, n)
         hits = _known(runs, short_hashes)
@@ -152,8 +172,7 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_
     Returns one row per document: ``doc_id``, ``n_words``, ``spans`` (start and end word and
     ``item``, null for an item without id), ``n_hit`` (words in any span), ``items`` (sorted
     distinct item ids) and ``contaminated`` (at least one word in twenty is hit). A null or
-    empty text has no words; null items match nothing. Document ids must be unique if the
-    benchmark has more than ``block_chars`` characters.
+    empty text has no words; null items match nothing. Repeated rows and ids are judged row by row.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
@@ -162,15 +181,20 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_
     size = items.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = max(1, math.ceil(size / block_chars))
     schema = "doc_id long, n_words long, spans array<struct<start: long, end: long, item: long>>"
-    found = None
+    found, rows_of = None, None
+    if blocks > 1:
+        # Several passes are put together by row, since ids may repeat.
+        rows_of = stored(texts.withColumn("row", F.monotonically_increasing_id()), "numbered-documents")
+        texts = rows_of.select("row", "text")
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect()
         bench = spark.sparkContext.broadcast(Fingerprints([r.item for r in rows], [r.text for r in rows]))
         part = texts.mapInArrow(_scan(bench), schema)
         found = part if found is None else found.union(part)
     if blocks > 1:
-        found = found.groupBy("doc_id").agg(F.max("n_words").alias("n_words"),
-                                            F.flatten(F.collect_list("spans")).alias("spans"))
+        whole = found.groupBy(F.col("doc_id").alias("row")).agg(F.max("n_words").alias("n_words"),
+                                                                F.flatten(F.collect_list("spans")).alias("spans"))
+        found = rows_of.select("row", "doc_id").join(whole, "row").drop("row")
     covered = F.aggregate(
         F.array_sort("spans"), F.struct(F.lit(0).cast("long").alias("n"), F.lit(0).cast("long").alias("reach")),
         lambda a, s: F.struct((a.n + F.greatest(F.lit(0), s.end - F.greatest(s.start, a.reach))).alias("n"),

@@ -9,6 +9,7 @@ language that covers most letters is the text's.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from unicodedata import category
 
 import numpy as np
 import pyarrow as pa
@@ -35,18 +36,35 @@ FIT_ROWS = 50_000
 _names = list(dict.fromkeys(name for name, _, _ in SCRIPTS))
 
 
+# Set for characters that belong to a word only behind a letter: vowel signs, accents and joiners.
+MARK = 1 << 31
+JOINERS = (0x200C, 0x200D)
+
+
 def _tables() -> tuple[np.ndarray, np.ndarray]:
-    """Lower-case letter of each code point (0: not a letter), and its script."""
-    lower, script = np.zeros(0x10000, np.uint32), np.full(0x10000, len(_names), np.uint8)
-    for c in range(0x10000):
+    """Lower-case letter of each code point of the first two planes (0: not part of a word), and its script."""
+    lower, script = np.zeros(0x20000, np.uint32), np.full(0x20000, len(_names), np.uint8)
+    for c in range(0x20000):
         if chr(c).isalpha():
             small = chr(c).lower()
             lower[c] = ord(small) if len(small) == 1 else c
+        elif c > 0x7F and (category(chr(c))[0] == "M" or c in JOINERS):
+            lower[c] = c | MARK
     for name, first, last in SCRIPTS:
         script[first:last + 1] = _names.index(name)
     return lower, script
 
 
+def _drop_lone_marks(letters: np.ndarray) -> None:
+    """Clear marks that no letter of their word precedes."""
+    inside, letter = letters > 0, (letters > 0) & (letters < MARK)
+    starts = np.flatnonzero(inside & ~np.concatenate([[False], inside[:-1]]))
+    before = np.cumsum(letter) - letter
+    at = np.flatnonzero(inside)
+    first = starts[np.searchsorted(starts, at, side="right") - 1]
+    letters[at[(before[at] == before[first]) & ~letter[at]]] = 0
+
+
 _loaded: list = []
 
 
@@ -59,10 +77,12 @@ def read_words(raw: np.ndarray, offsets: np.ndarray):
     codes = np.frombuffer(data.tobytes().decode("utf-8", "replace").encode("utf-32-le", "replace"), np.uint32)
     heads = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
     chars = heads[offsets - offsets[0]]
-    small = np.where(codes < 0x10000, codes, 0)
+    small = np.where(codes < 0x20000, codes, 0)
     letters = np.zeros(len(codes) + 3, np.uint64)
     letters[2:-1] = lower[small]
     letters[2:-1][(codes >= 0x20000) & (codes < 0x33480)] = 0x4E00  # rarer Han characters
+    if letters.max() >= MARK:
+        _drop_lone_marks(letters)
     inside = letters > 0
     begins = inside[2:-1] & ~inside[1:-2]
     firsts = chars[:-1][chars[:-1] < len(codes)]
@@ -176,7 +196,7 @@ def _label(model):
                 for i in range(last - first):
                     x, y = at[i], at[i + 1]
                     if x == y or words is None:
-                        langs.append("und"), scores.append(0.0), spans.append([])
+                        langs.append("und" if x == y else None), scores.append(0.0), spans.append([])
                         continue
                     path = best_path(words[x:y])
                     cuts = [p for p, _ in path] + [int(y - x)]
@@ -200,8 +220,8 @@ def label_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id
     """Predict the language of each text and of its spans.
 
     Returns one row per input row: ``doc_id``, ``lang_pred`` (``und`` if the text is null or has
-    no letter), ``score`` (share of letters in that language, less if another is nearly as
-    likely) and ``spans`` (start and end character, language).
+    no letter, null if the model knows no language), ``score`` (share of letters in that language, less if another is nearly as
+    likely) and ``spans`` (start and end character, language). Repeated rows are labelled alike.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     return texts.mapInArrow(_label(docs.sparkSession.sparkContext.broadcast(model)),

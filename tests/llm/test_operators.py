@@ -157,6 +157,24 @@ def test_benchmark_overlap_equals_brute_force(spark):
     assert (none.n_hit, none["items"], none.contaminated) == (0, [], False)
 
 
+def test_passages_that_repeat_themselves_take_linear_time():
+    import time
+    bench = decontamination.Fingerprints([1, 2], ["same " * 10_000, "a b " * 5_000])
+    raw, offsets = words.text_buffer(pa.array(["same " * 100_000, "x " + "b a " * 9 + "y"]))
+    found, at = words.hash_words(raw, offsets, words.PLAIN_WORDS)
+    start = time.monotonic()
+    assert dict(decontamination.find_spans(found, at, bench)) == {0: [(0, 100_000, 0)], 1: [(1, 19, 1)]}
+    assert time.monotonic() - start < 5
+
+
+def test_overlap_does_not_depend_on_the_benchmark_blocks(spark):
+    items = spark.createDataFrame([(i, " ".join(made_up(20, i))) for i in range(6)], "item_id long, text string")
+    texts = [(None, " ".join(made_up(20, 1))), (None, "clean words"), (5, " ".join(made_up(20, 2))), (5, "others"), (5, "others")]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    one, many = (sorted(map(repr, decontamination.benchmark_overlap(docs, items, block_chars=size).collect())) for size in (10**6, 150))
+    assert one == many and len(one) == 5
+
+
 def test_two_stretches_in_other_languages_share_a_switch():
     assert languages.best_path(np.array([[0, 10, -100], [0, -100, 10]]), 15) == [(0, 1), (1, 2)]
     rng = np.random.default_rng(5)
@@ -186,6 +204,15 @@ def test_languages_of_mixed_and_odd_texts(spark):
     assert languages.fit_languages(docs.limit(0)).langs == []
 
 
+def test_letters_of_all_planes_and_signs_inside_words():
+    def found(text):
+        raw, offsets = words.text_buffer(pa.array([text]))
+        return len(languages.read_words(raw, offsets)[2])
+    assert found("\U0001d4d7\U0001d4ee\U0001d4f5\U0001d4f8 x") == 2  # mathematical script letters
+    assert found("\u0939\u093f\u0928\u094d\u0926\u0940 \u092d\u093e\u0937\u093e") == 2  # two Hindi words
+    assert found("e\u0301te\u0301 \u0301 \u0301a \u0301\u0301") == 2 and found("\u0301 \u0301") == found("\U0001f600 12") == 0
+
+
 def test_best_path_equals_all_labellings():
     rng = np.random.default_rng(2)
     for _ in range(60):
