@@ -3,8 +3,8 @@
 Each stage takes what the one before it wrote and returns a table; all but the last return
 the columns of ``documents``. ``run`` writes every stage's result to the session's shared folder.
 
-A document without an id cannot be followed through the stages and leaves with the first one;
-rows that repeat an id are one document from the second stage on.
+Rows are told apart by id and text together, so rows without an id, and different texts under one id,
+go through like any others.
 """
 
 from __future__ import annotations
@@ -21,32 +21,43 @@ from chronotrack.llm.tokens import vocabulary
 from chronotrack.session import load_table
 
 
+def keyed(docs: DataFrame) -> tuple[DataFrame, str]:
+    """The documents with a key of id and text in a column of its own, and that column's name."""
+    key = unused_name(docs, "key")
+    return docs.withColumn(key, F.xxhash64("doc_id", "text")), key
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents without any letter, which have no language; label the rest."""
-    found = label_languages(docs, fit_languages(docs.where(~held_out())))
-    label = unused_name(docs, "label")
-    labels = found.where("lang_pred <> 'und'").groupBy("doc_id").agg(F.min("lang_pred").alias(label))
-    return docs.join(labels, "doc_id").withColumn("lang", F.col(label)).select(docs.columns)
+    rows, key = keyed(docs)
+    found = label_languages(rows, fit_languages(docs.where(~held_out())), id_col=key).where(
+        "lang_pred is null or lang_pred <> 'und'")
+    label = unused_name(rows, "label")
+    labels = found.groupBy(F.col("doc_id").alias(key)).agg(F.min("lang_pred").alias(label))
+    return rows.join(labels, key).withColumn("lang", F.coalesce(label, "lang")).select(docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
-    kept = near_duplicates(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    """Keep one document of each group of near-duplicates."""
+    rows, key = keyed(docs)
+    kept = near_duplicates(rows, id_col=key).where("kept").select(F.col("doc_id").alias(key))
+    return rows.join(kept, key, "left_semi").dropDuplicates([key]).select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents of which at least one word in twenty lies in a benchmark passage."""
-    found = benchmark_overlap(docs, load_table(spark, tables_dir, "benchmark"))
-    return docs.join(found.where("contaminated").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    rows, key = keyed(docs)
+    found = benchmark_overlap(rows, load_table(spark, tables_dir, "benchmark"), id_col=key)
+    return rows.join(found.where("contaminated").select(F.col("doc_id").alias(key)), key, "left_anti").select(docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Take every document as often as the source weights ask for; repeats are repeated rows."""
-    times = unused_name(docs, "times")
-    copies = (mix_sources(docs, [1, 2, 3]).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias(times)))
-    return (docs.join(copies, "doc_id").withColumn(times, F.explode(F.sequence(F.lit(1), times)))
-            .select(docs.columns))
+    rows, key = keyed(docs)
+    times = unused_name(rows, "times")
+    copies = (mix_sources(rows, [1, 2, 3], id_col=key).where("copies > 0").groupBy(F.col("doc_id").alias(key))
+              .agg(F.max("copies").alias(times)))
+    return rows.join(copies, key).withColumn(times, F.explode(F.sequence(F.lit(1), times))).select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
