@@ -14,7 +14,7 @@ def plan_of(df, capsys) -> str:
     return capsys.readouterr().out
 
 
-PY_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
+PY_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "MapInArrow", "PythonUDF")
 
 JOBS = [staging.flatten_staged_tracks, staging.latest_staged_per_track, staging.classify_track_changes,
         staging.open_next_versions, staging.same_time_conflicts, staging.staging_lineage_summary,
