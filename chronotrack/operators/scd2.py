@@ -146,8 +146,11 @@ def apply_changes(dim: DataFrame, changes: DataFrame, run_ts: dt.datetime | None
 
 
 def apply_openers(dim: DataFrame, openers: DataFrame, run_ts: dt.datetime | None = None, start_after: int | None = None,
-                  count: int | None = None) -> MergeResult:
-    """Apply version-opening rows. Few of them, if their ``count`` is known, are numbered without a range shuffle."""
+                  count: int | None = None, order: tuple[str, ...] = ()) -> MergeResult:
+    """Apply version-opening rows. Few of them, if their ``count`` is known, are numbered without a range shuffle.
+
+    New keys follow the start time, then the columns in ``order``, then the track.
+    """
     stamp = ntz_literal(run_ts or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
     new_rows = openers.select(
         "track_id", *DIM_ATTRIBUTE_COLUMNS, "row_hash",
@@ -155,12 +158,12 @@ def apply_openers(dim: DataFrame, openers: DataFrame, run_ts: dt.datetime | None
         "effective_end_timestamp",
         F.col("effective_end_timestamp").isNull().alias("is_current_flag"),
         "version_number",
-        stamp.alias("created_at"), stamp.alias("updated_at"), "close_current_at")
+        stamp.alias("created_at"), stamp.alias("updated_at"), "close_current_at", *order)
     max_sk = start_after if start_after is not None else \
         dim.agg(F.coalesce(F.max("track_sk"), F.lit(0)).alias("m")).scalar()
     # Keys are assigned over a checkpoint, so the opening rows are computed once;
     # the closing times below are read back from it.
-    keyed = assign_keys(new_rows, ["effective_start_timestamp", "track_id"], max_sk, count=count)
+    keyed = assign_keys(new_rows, ["effective_start_timestamp", *order, "track_id"], max_sk, count=count)
     inserted = conform(keyed)
 
     closes = keyed.where(F.col("close_current_at").isNotNull()).select("track_id", "close_current_at")

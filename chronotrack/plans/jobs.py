@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from chronotrack.functions.json import key_text
 from chronotrack.operators import checks, extract, landing, scd2, timeline
 from chronotrack.operators.album_history import album_history
+from chronotrack.operators.catch_up import PLACE, one_change_per_time, waiting_batches
 from chronotrack.operators.details import credit_history, refresh_details
 from chronotrack.operators.late_batches import retell_history
 from chronotrack.operators.rewrite_cost import rewrite_cost
@@ -313,6 +314,42 @@ def daily_catalog_run(spark: SparkSession, tables_dir: str, limit: int = ALBUM_L
     return run_catalog(spark, Tables(spark, tables_dir), scratch_dir(spark, "daily"), limit).read()
 
 
+def left_out_of_catch_up(rejected: DataFrame, loaded: DataFrame, report: DataFrame) -> DataFrame:
+    """What a catch-up passes over: rejected files, files without a stamp in their name, and failed runs."""
+    return (rejected.select(F.col("file_path").alias("name"), F.lit("rejected file").alias("reason"))
+            .union(loaded.where("loaded_at is null").select("source_file", F.lit("file without a stamp")).distinct())
+            .union(report.where("status = 'failed'").select(F.col("page_id").cast("string"), F.lit("failed run"))))
+
+
+def catch_up(t: Tables, dim_store: DimensionStore, staging_store: StagingStore, work: str, limit: int = ALBUM_LIMIT) -> dict:
+    """Merge staging, landed files and captured runs in time order, as one generation; then empty staging.
+
+    What had to be left out is listed in a ``left-out`` folder of ``work`` first. A stop leaves the old
+    dimension or the new one, and another call over the same input changes nothing. Returns the label counts.
+    """
+    finish_reset(dim_store, staging_store)
+    through, attempt = staging_store.newest(), uuid.uuid4().hex[:12]
+    responses = t.release_pages, t.album_details, t.album_track_pages
+    landing.rejected_files(t.landed_lines).write.parquet(f"{work}/rejected-{attempt}")
+    rejected = t.landed_lines.sparkSession.read.parquet(f"{work}/rejected-{attempt}")
+    loaded = landing.load_accepted(t.landed_lines, rejected)
+    left_out_of_catch_up(rejected, loaded, extract.run_report(*responses, limit)).write.parquet(f"{work}/left-out-{attempt}")
+    batches = waiting_batches(staging_store.read(through), landing.staged_rows(loaded),
+                              extract.enriched_documents(*responses, limit))
+    report = dim_store.merge(one_change_per_time(dim_store.read(), batches), _now(), order=(PLACE,),
+                             info={"source": "catch-up", "staged": {"store": staging_store.root, "through": through}})
+    staging_store.reset(through)
+    return report
+
+
+def outage_catch_up(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The dimension after everything that waited during an outage is merged in time order."""
+    t, work = Tables(spark, tables_dir), scratch_dir(spark, "catch-up")
+    dim_store = DimensionStore(spark, f"{work}/track_dim", seed=t.track_dim)
+    catch_up(t, dim_store, StagingStore(spark, f"{work}/track_staging", seed=t.track_staging), work)
+    return dim_store.read()
+
+
 def popularity_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     from chronotrack.operators.dimension_reports import popularity_history as history
     return history(popularity_versions(spark, tables_dir))
