@@ -32,6 +32,8 @@ BANDS = BINS // BAND_BINS
 CENTRES = 4
 # Texts that share a rare shingle are compared in blocks of about this many.
 BLOCK = 500
+# Each bit tells whether an odd number of a text's shingles falls on it.
+PARITY_BITS = 2048
 
 _PROBES = np.array([np.random.default_rng(b).permutation(BINS) for b in range(BINS)])
 
@@ -112,6 +114,15 @@ def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             at += len(sets)
 
 
+def _parities(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        odd = [np.bincount(np.asarray(own.values).view(np.uint64).astype(np.int64) & (PARITY_BITS - 1), minlength=PARITY_BITS) & 1
+               for own in batch.column(1)]
+        bits = np.packbits(np.array(odd, bool).reshape(-1, PARITY_BITS), axis=1).view(np.int64)
+        ends = np.arange(len(bits) + 1, dtype=np.int32) * bits.shape[1]
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(ends, bits.ravel())], ["id", "parity"])
+
+
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Keep the pairs (a, b) whose full sets reach the similarity."""
     both = (pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("sa")), "a")
@@ -145,23 +156,32 @@ def _exact_pairs(sets: DataFrame, components: DataFrame, percent: int) -> DataFr
     """All pairs of texts in different components that may reach the similarity.
 
     The first shingle that two texts share, from the rarest on, leaves only those after it to be
-    shared too, so its places bound the overlap. Texts with a frequent shingle are dealt into
-    blocks, and each pair of blocks meets on a key of its own.
+    shared too, so its places bound the overlap. Two texts also differ in at least as many shingles
+    as their parities differ in bits, which rules out most looser relatives before full sets are read.
+    Texts with a frequent shingle are dealt into blocks, and each pair of blocks meets on a key of its own.
     """
     rare = stored(_rare_shingles(sets, percent).join(components, "id", "left")
                   .withColumn("component", F.coalesce("component", "id")), "rare-shingles")
-    blocks = stored(rare.groupBy("shingle").agg(F.count("*").alias("texts")).where("texts > 1")
+    blocks = stored(rare.groupBy("shingle").agg(F.count("*").alias("texts"), F.min("component").alias("first"),
+                                                F.max("component").alias("last")).where("first < last")
                     .select("shingle", F.expr(f"int(ceil(texts / {BLOCK}))").alias("blocks")), "blocks")
-    dealt = rare.join(blocks, "shingle").withColumn("block", F.expr("int(pmod(xxhash64(id), blocks))"))
-    fields = ["id", "size", "place", "component"]
+    # Plain columns keep the condition below small enough to be compiled.
+    parity = [f"parity{i}" for i in range(PARITY_BITS // 64)]
+    parities = stored(sets.select("id", "shingles").mapInArrow(_parities, "id long, parity array<long>")
+                      .select("id", *[F.col("parity")[i].alias(c) for i, c in enumerate(parity)]), "parities")
+    dealt = (rare.join(blocks, "shingle").join(parities, "id")
+             .withColumn("block", F.expr("int(pmod(xxhash64(id), blocks))")))
+    fields = ["id", "size", "place", "component", *parity]
     left = dealt.select("shingle", F.col("block").alias("low"), F.expr("explode(sequence(block, blocks - 1))").alias("high"),
                         *[F.col(c).alias(f"{c}_a") for c in fields])
     right = dealt.select("shingle", F.expr("explode(sequence(0, block))").alias("low"), F.col("block").alias("high"),
                          *[F.col(c).alias(f"{c}_b") for c in fields])
     least = f"{percent} * (size_a + size_b)"
+    apart = " + ".join(f"bit_count({c}_a ^ {c}_b)" for c in parity)
     return (left.join(right, ["shingle", "low", "high"])
             .where("component_a <> component_b and (low < high or id_a < id_b)")
             .where(f"{100 + percent} * (size_a - place_a) >= {least} and {100 + percent} * (size_b - place_b) >= {least}")
+            .where(f"{100 + percent} * ({apart}) <= {100 - percent} * (size_a + size_b)")
             .select(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b")).distinct())
 
 
