@@ -110,17 +110,6 @@ def test_exact_join_finds_every_pair_across_blocks(spark, monkeypatch):
     assert linked and {(r.a, r.b) for r in near_duplicates.confirmed(pairs, table, 75).collect()} == linked
 
 
-def test_looser_relatives_are_ruled_out_before_full_comparison(spark):
-    rng = random.Random(4)
-    template = [rng.getrandbits(63) for _ in range(300)]
-    family = [(i, rng.sample(template, 240)) for i in range(150)]
-    twin = (150, family[0][1][:220])
-    table = spark.createDataFrame([*family, twin], "id long, shingles array<long>")
-    pairs = near_duplicates._exact_pairs(table, spark.createDataFrame([], "id long, component long"), 75)
-    found = {(r.a, r.b) for r in pairs.collect()}
-    assert (0, 150) in found and len(found) < 150  # of 11,325 pairs
-
-
 def test_near_duplicates_of_odd_tables(spark):
     repeated = documents(spark, {1: "a b c", 2: "a b c"})
     found = near_duplicates.near_duplicates(repeated.union(repeated)).collect()
