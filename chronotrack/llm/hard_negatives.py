@@ -160,7 +160,8 @@ def _best_in_ranges(anchors: DataFrame, blocks: DataFrame, n_blocks: int, k: int
     asked = (anchors.groupBy(F.size("vector").alias("length"), F.pmod(F.xxhash64("id"), F.lit(parts)).alias("part"))
              .agg(F.collect_list(F.struct("id", "label", "vector", "ranges")).alias("anchors"))
              .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))))
-    found = asked.join(blocks, ["length", "block"]).select("anchors", "rows").mapInArrow(
+    # Every block gets a copy of all anchors, far more than the anchors alone suggest, so neither side may be broadcast.
+    found = asked.hint("merge").join(blocks, ["length", "block"]).select("anchors", "rows").mapInArrow(
         _scan(k, same_label), "anchor_id long, range long, id long, score long")
     rank = F.row_number().over(Window.partitionBy("anchor_id", "range").orderBy(F.desc("score"), "id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k)

@@ -2,8 +2,10 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from chronotrack.llm import hard_negatives as mining
+from chronotrack.llm.tables import stored
 
 COLUMNS = "vec_id long, label int, embedding array<double>, id int, rank string, score double, block int"
 
@@ -63,3 +65,13 @@ def test_anchors_without_partners_give_no_rows(spark):
     assert mined(spark, [(0, 1, [1.0, 0.0])], 1) == []
     assert mined(spark, [(0, 1, [1.0]), (1, 1, [1.0])], 1) == []
     assert mined(spark, [], 1) == []
+
+
+def test_copies_of_the_anchors_are_never_broadcast(spark, capsys):
+    rows = stored(spark.createDataFrame([(i, 1, [i]) for i in range(20)], "id long, label long, vector array<long>"), "few-rows")
+    anchors = rows.selectExpr("*", "array(struct(0L as low, 9L as high)) as ranges")
+    blocks = rows.selectExpr("1 as length", "int(id % 5) as block", "struct(*) as row").groupBy("length", "block").agg(
+        F.collect_list("row").alias("rows"))
+    mining._best_in_ranges(anchors, blocks, 5, 3, True).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
