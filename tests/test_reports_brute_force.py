@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from chronotrack.operators import landing
 from chronotrack.operators.extract import run_report
+from chronotrack.operators.flatten import flatten_tracks
 from chronotrack.operators.profile import field_profile
 from chronotrack.operators.reconciliation import landed_vs_staged
 from chronotrack.plans import jobs, publishing, responses
@@ -80,6 +81,15 @@ def test_published_table_is_queried_by_name(spark, sf0001, workdir):
     assert store.read().count() == 0
 
 
+def test_documents_are_parsed_once_to_check_their_lengths(spark, capsys):
+    # A made-up document whose name is longer than the table allows.
+    staged = spark.createDataFrame([(json.dumps({"id": "a", "name": "x" * 256}),)], "raw string")
+    over = flatten_tracks(staged, keep=()).where(F.size(publishing.exceeded_limits()) > 0)
+    assert over.count() == 1
+    over.explain()
+    assert capsys.readouterr().out.count("parseJson") == 1
+
+
 def test_landed_files_hold_the_enriched_tracks(spark, sf0001):
     listing = jobs.land_run_files(spark, sf0001).collect()
     expected = defaultdict(list)
