@@ -24,12 +24,21 @@ def waiting_batches(staging: DataFrame, landed: DataFrame, runs: DataFrame) -> D
 
     ``staging`` and ``landed`` hold raw, source_file and loaded_at; ``runs`` holds raw, batch_ts and page_id. Within a
     batch a track's greatest text counts. Documents without a track id are dropped.
+
+    The rows are dealt out by track and time alone, so what compares the batches of one time needs no other shuffle.
     """
     def placed(rows: DataFrame, kind: int, at: str = "loaded_at", page=F.lit("")) -> DataFrame:
         return rows.select(key_text(F.col("raw"), "$.id").alias("track_id"), "raw", F.col(at).alias("loaded_at"),
-                           F.struct(F.lit(kind).alias("kind"), page.cast("string").alias("page")).alias(PLACE))
-    rows = placed(staging, 0).union(placed(landed, 1)).union(placed(runs, 2, "batch_ts", F.col("page_id")))
-    latest = rows.where("track_id is not null").groupBy("track_id", "loaded_at", PLACE).agg(F.max("raw").alias("raw"))
+                           F.lit(kind).alias("kind"), page.cast("string").alias("page")).where("track_id is not null")
+    keys = ["track_id", "loaded_at"]
+    by_page = placed(runs, 2, "batch_ts", F.col("page_id")).groupBy(*keys, "kind", "page").agg(F.max("raw").alias("raw"))
+    rows = placed(staging, 0).union(placed(landed, 1)).unionByName(by_page)
+    text = F.struct("kind", "page", "raw")
+    found = rows.groupBy(*keys).agg(
+        F.max(F.when(F.col("kind") == 0, text)).alias("staged"), F.max(F.when(F.col("kind") == 1, text)).alias("landed"),
+        F.collect_list(F.when(F.col("kind") == 2, text)).alias("runs"))
+    each = found.select(*keys, F.explode(F.concat(F.array("staged", "landed"), "runs")).alias("text")).where("text is not null")
+    latest = each.select(*keys, F.struct("text.kind", "text.page").alias(PLACE), "text.raw")
     return flatten_tracks(latest, keep=("loaded_at", PLACE))
 
 
@@ -59,5 +68,7 @@ def one_change_per_time(dim: DataFrame, batches: DataFrame) -> DataFrame:
         aggregate(ties, struct(before as state, cast(array() as array<timestamp_ntz>) as times), (seen, tie) ->
             if(seen.state <=> tie.one, struct(tie.two as state, array_append(seen.times, tie.loaded_at) as times),
                struct(tie.one as state, seen.times as times))).times""")).alias("loaded_at")).withColumn("_later", F.lit(True))
-    return (times.join(later, ["track_id", "loaded_at"], "left")
-            .select(F.when(F.col("_later"), F.col("two")).otherwise(F.col("one")).alias("row")).select("row.*"))
+    # Most times have one state, so only the others are looked up.
+    tied = times.where("two is not null").join(later, ["track_id", "loaded_at"], "left")
+    return (times.where("two is null").select(F.col("one").alias("row"))
+            .union(tied.select(F.when(F.col("_later"), F.col("two")).otherwise(F.col("one")))).select("row.*"))

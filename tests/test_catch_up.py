@@ -52,3 +52,14 @@ def test_one_merge_equals_batches_in_turn(spark, tmp_path):
 
     again = store.merge(one_change_per_time(store.read(), waiting), dt.datetime(2024, 2, 2), order=(PLACE,))
     assert again["new"] == 0 and store.read().count() == len(merged)
+
+
+def test_batches_of_one_time_meet_without_another_shuffle(spark, capsys):
+    # Made-up documents.
+    rows = spark.createDataFrame([(document("t1", 1), "", dt.datetime(2024, 1, 5))], STAGING_SCHEMA)
+    waiting = waiting_batches(rows, rows, rows.selectExpr("raw", "loaded_at as batch_ts", "source_file as page_id"))
+
+    def shuffles(df):
+        df.explain()
+        return capsys.readouterr().out.count("Exchange hashpartitioning")
+    assert shuffles(waiting.groupBy("track_id", "loaded_at").count()) == shuffles(waiting) > 0
