@@ -6,9 +6,10 @@ bin borrows from a bin found by a fixed random probe order of its own. Bands of
 give bucket keys. Inside a bucket only star-shaped candidate edges are made, from a
 centre to the others, so pairs stay linear in the bucket's size, and each
 candidate is confirmed on the full sets. Buckets that still hold unlinked groups
-get new random centres until a pass finds no new link. Texts in buckets that are still
-open then go through an exact join on their rarest shingles, which misses no link among
-them: not even a pair linked to each other alone amid thousands of looser relatives.
+get random centres, and new ones as long as their texts find new links. Texts in buckets
+that are still open then go through an exact join on their rarest shingles, which misses
+no link among them: not even a pair linked to each other alone amid thousands of looser
+relatives.
 
 Texts with equal sets are one node from the start, so copies cost nothing.
 """
@@ -165,16 +166,23 @@ def _exact_pairs(sets: DataFrame, components: DataFrame, percent: int) -> DataFr
             .select(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b")).distinct())
 
 
+def _labelled(entries: DataFrame, components: DataFrame) -> DataFrame:
+    """The entries with their texts' components; a text without links is one of its own."""
+    return entries.join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
+
+
 def _link_buckets(entries: DataFrame, links: DataFrame, components: DataFrame, sets: DataFrame,
                   percent: int) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Try random centres in all buckets with several components until a pass finds no link.
+    """Try random centres in all buckets with several components, and again where that found links.
 
-    Returns all links, the components, and the ids in buckets that still hold several components.
+    A bucket is tried again only if one of its texts has a new link, so a few late links don't
+    bring back all the others. Returns all links, the components, and the ids in buckets that
+    still hold several components.
     """
-    seed = 0
+    seed, tried = 0, entries
     while True:
         seed += 1
-        labelled = entries.join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
+        labelled = _labelled(tried, components)
         open_keys = stored(
             labelled.groupBy("key")
             .agg(F.min("component").alias("low"), F.max("component").alias("high"),
@@ -185,9 +193,15 @@ def _link_buckets(entries: DataFrame, links: DataFrame, components: DataFrame, s
             .where("low < high").select("key", F.inline("picks")).drop("order"), "open-buckets")
         more = stored(confirmed(_pairs(labelled, open_keys), sets, percent), "links")
         if more.isEmpty():
-            return links, components, stored(entries.join(open_keys, "key", "left_semi").select("id").distinct(), "apart")
+            break
         links = stored(links.union(more), "links")
         components = connected_components(links)
+        linked = more.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+        again = tried.join(linked, "id", "left_semi").select("key").distinct()
+        tried = stored(tried.join(again, "key", "left_semi"), "tried-again")
+    still_open = (_labelled(entries, components).groupBy("key")
+                  .agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high"))
+    return links, components, stored(entries.join(still_open, "key", "left_semi").select("id").distinct(), "apart")
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 75) -> DataFrame:

@@ -110,6 +110,25 @@ def test_exact_join_finds_every_pair_across_blocks(spark, monkeypatch):
     assert linked and {(r.a, r.b) for r in near_duplicates.confirmed(pairs, table, 75).collect()} == linked
 
 
+def test_only_buckets_with_new_links_get_new_centres(spark, monkeypatch):
+    # Bucket 1 holds texts without links, bucket 2 two groups of linked ones.
+    own = {i: [i] for i in range(20)} | {i: [100 + i % 2] for i in range(20, 60)}
+    sets = spark.createDataFrame(list(own.items()), "id long, shingles array<long>")
+    entries = spark.createDataFrame([(i, 1 if i < 20 else 2) for i in own], "id long, key long")
+    passes, pairs = [], near_duplicates._pairs
+
+    def seen(labelled, centres):
+        passes.append({r.key for r in centres.select("key").distinct().collect()})
+        return pairs(labelled, centres)
+
+    monkeypatch.setattr(near_duplicates, "_pairs", seen)
+    _, components, apart = near_duplicates._link_buckets(
+        entries, spark.createDataFrame([], "a long, b long"), spark.createDataFrame([], "id long, component long"), sets, 75)
+    assert passes[0] == {1, 2} and passes[1:] and all(keys == {2} for keys in passes[1:])
+    assert {r.id: r.component for r in components.collect()} == {i: 20 + i % 2 for i in range(20, 60)}
+    assert {r.id for r in apart.collect()} == set(own)
+
+
 def test_near_duplicates_of_odd_tables(spark):
     repeated = documents(spark, {1: "a b c", 2: "a b c"})
     found = near_duplicates.near_duplicates(repeated.union(repeated)).collect()
